@@ -9,16 +9,21 @@ Greedy matching is sequential within one text and parallel across texts:
    do not overlap and a rejected span blocks nothing.
 
 A regex alternation would prefer the leftmost match and an overlap anti-join
-would let rejected spans block others, so the fold is explicit. It runs as
-Spark higher-order functions inside each row: no shuffle, no Python.
-
-Small dictionaries travel as a literal (bounded by ``MAX_LITERAL_ENTRIES``);
-larger ones are matched by an equi-join of text substrings on the surface
-form, so nothing unbounded is held by the driver or a single task.
+would let rejected spans block others, so the fold is explicit.
+
+Small dictionaries (bounded by ``MAX_LITERAL_ENTRIES``) ship with the task
+and each text is folded by an Arrow-batched pandas UDF: a per-text helper
+with no shuffle. (The same fold as Spark higher-order functions over a literal
+dictionary compiles to a method too large for code generation and then runs
+interpreted, orders of magnitude slower.) Larger dictionaries are matched by
+an equi-join of text substrings on the surface form, whose candidates are
+folded with higher-order functions, so nothing unbounded is held by the
+driver or a single task.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,6 +84,47 @@ def first_per_code(sorted_spans: Column) -> Column:
     )
 
 
+def greedy_spans(text: str | None, entries: list[tuple]) -> list[dict]:
+    """Accepted spans of one text, sorted by start.
+
+    ``entries`` are (surface, length, code, name, risk_level,
+    ingredient_type) in rank order. Every occurrence of each surface is tried
+    left to right, overlapping occurrences included.
+    """
+    if not text:
+        return []
+    taken = bytearray(len(text))
+    accepted = []
+    for surface, length, code, name, risk, typ in entries:
+        i = text.find(surface)
+        while i >= 0:
+            stop = i + length
+            if not any(taken[i:stop]):
+                taken[i:stop] = b"\x01" * length
+                accepted.append(
+                    {
+                        "start": i,
+                        "stop": stop,
+                        "surface": surface,
+                        "code": code,
+                        "name": name,
+                        "risk_level": risk,
+                        "ingredient_type": typ,
+                    }
+                )
+            i = text.find(surface, i + 1)
+    accepted.sort(key=lambda s: s["start"])
+    return accepted
+
+
+def _greedy_spans_udf(entries: list[tuple]):
+    @F.pandas_udf(T.ArrayType(SPAN_TYPE))
+    def spans(texts: pd.Series) -> pd.Series:
+        return pd.Series([greedy_spans(t, entries) for t in texts])
+
+    return spans
+
+
 class Dictionary:
     """A ranked synonym dictionary with master attributes."""
 
@@ -87,38 +133,18 @@ class Dictionary:
         rows = self.frame.orderBy("match_rank").limit(MAX_LITERAL_ENTRIES + 1).collect()
         self.literal_rows = rows if len(rows) <= MAX_LITERAL_ENTRIES else None
 
-    def _literal(self) -> Column:
-        def entry(r) -> Column:
-            return F.struct(
-                F.lit(r["surface"]).alias("surface"),
-                F.lit(r["length"]).alias("length"),
-                F.lit(r["code"]).cast("string").alias("code"),
-                F.lit(r["name"]).cast("string").alias("name"),
-                F.lit(r["risk_level"]).cast("string").alias("risk_level"),
-                F.lit(r["ingredient_type"]).cast("string").alias("ingredient_type"),
-            )
-
-        return F.array(*[entry(r) for r in self.literal_rows])
-
     def spans(self, df: DataFrame, text_col: str, out: str = "spans") -> DataFrame:
         """Add ``out``: accepted spans of ``text_col`` sorted by start."""
         if self.literal_rows is not None:
-            return df.withColumn(out, self._literal_spans(F.col(text_col)))
+            return df.withColumn(out, self._udf_spans(F.col(text_col)))
         return self._joined_spans(df, text_col, out)
 
-    def _literal_spans(self, text: Column) -> Column:
-        if not self.literal_rows:
-            return F.array().cast(_SPAN_DDL)
-        t = F.coalesce(text, F.lit(""))
-        present = F.filter(self._literal(), lambda d: F.instr(t, d["surface"]) > 0)
-
-        def occurrences(d: Column) -> Column:
-            starts = F.sequence(F.lit(0), F.length(t) - d["length"])
-            hits = F.filter(starts, lambda i: F.substring(t, i + 1, d["length"]) == d["surface"])
-            return F.transform(hits, lambda i: _span(i, d))
-
-        candidates = F.flatten(F.transform(present, occurrences))
-        return by_position(greedy_accept(candidates))
+    def _udf_spans(self, text: Column) -> Column:
+        entries = [
+            (r["surface"], int(r["length"]), r["code"], r["name"], r["risk_level"], r["ingredient_type"])
+            for r in self.literal_rows
+        ]
+        return _greedy_spans_udf(entries)(text)
 
     def _joined_spans(self, df: DataFrame, text_col: str, out: str) -> DataFrame:
         """Match each distinct text once through an equi-join of its
