@@ -4,7 +4,8 @@ WITH proj AS (
          CAST(round_even((CASE WHEN regexp_full_match(regexp_replace(calories, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(regexp_replace(calories, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS DOUBLE)) THEN TRY_CAST(regexp_replace(calories, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS DOUBLE) END), 0) AS INTEGER) AS calories, (CASE WHEN regexp_full_match(regexp_replace(sugar, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(regexp_replace(sugar, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS DOUBLE)) THEN TRY_CAST(regexp_replace(sugar, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS DOUBLE) END) AS sugar, (CASE WHEN regexp_full_match(regexp_replace(sodium, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(regexp_replace(sodium, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS DOUBLE)) THEN TRY_CAST(regexp_replace(sodium, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS DOUBLE) END) AS sodium
   FROM food_nutrition WHERE (CASE WHEN regexp_full_match(regexp_replace(calories, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(regexp_replace(calories, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS DOUBLE)) THEN TRY_CAST(regexp_replace(calories, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS DOUBLE) END) IS NOT NULL),
 incoming AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY external_code ORDER BY coalesce(length(name), 0) DESC, food_code NULLS FIRST, name NULLS FIRST) AS rn
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY external_code ORDER BY coalesce(length(name), 0) DESC, food_code NULLS FIRST, name NULLS FIRST,
+                 category_name NULLS FIRST, calories NULLS FIRST, sugar NULLS FIRST, sodium NULLS FIRST) AS rn
                  FROM proj WHERE external_code IS NOT NULL) WHERE rn = 1),
 new AS (SELECT * FROM incoming WHERE external_code NOT IN (SELECT external_code FROM product_snapshot WHERE deleted_at IS NULL AND external_code IS NOT NULL))
 SELECT (SELECT coalesce(max(product_id), 0) FROM product_snapshot) + row_number() OVER (ORDER BY external_code) AS product_id,
