@@ -27,6 +27,7 @@ def build_session(master: str = "local[*]", app_name: str = "labelaudit", **conf
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.legacy.javaCharsets", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labelaudit.sources.files import FALLBACK_CHARSET, allow_fallback_charset, line_checks
+
 NULL_TOKEN = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-FALLBACK_CHARSET = "x-windows-949"
 
 # Registry header → our column name.
 MATERIALS_HEADERS = (
@@ -31,10 +32,10 @@ MATERIALS_HEADERS = (
 
 
 def detect_encodings(spark: SparkSession, path: str) -> DataFrame:
-    """(path, utf8) per file: whether its bytes are valid UTF-8, checked in the
-    executors (one row per file)."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.select("path", F.is_valid_utf8(F.col("content").cast("string")).alias("utf8"))
+    """(path, utf8) per file: whether all its lines are valid UTF-8, checked
+    line by line in the executors."""
+    checks = line_checks(spark, path)
+    return checks.select("path", (F.col("invalid_lines") == 0).alias("utf8"))
 
 
 def _encoding_of(spark: SparkSession, path: str) -> str:
@@ -56,7 +57,7 @@ def scan_registry_csv(
     """
     enc = encoding or _encoding_of(spark, path)
     if enc != "UTF-8":
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+        allow_fallback_charset(spark)
     reader = (
         spark.read.option("header", True)
         .option("multiLine", True)
