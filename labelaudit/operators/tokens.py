@@ -55,13 +55,12 @@ def standardize(df: DataFrame, aliases: DataFrame, text_col: str = "raw_text", o
 
     Tokens of distinct texts are joined to the alias table (broadcast by the
     planner when its measured size allows) and regrouped per text; each group
-    holds one text's tokens.
+    holds one text's tokens. A text without tokens keeps one null token, so
+    the regroup alone yields every text and no join back is needed.
     """
     texts = df.select(text_col).filter(F.col(text_col).isNotNull()).distinct()
-    toks = texts.select(text_col, F.posexplode(split_tokens(F.col(text_col))).alias("pos", "token"))
+    toks = texts.select(text_col, F.posexplode_outer(split_tokens(F.col(text_col))).alias("pos", "token"))
     toks = toks.withColumn("alias_key", remove_ws(F.col("token")))
     j = toks.join(aliases, "alias_key", "left").withColumn("std", F.coalesce("canonical", "token"))
     rebuilt = j.groupBy(text_col).agg(F.array_sort(F.collect_list(F.struct("pos", "std"))).alias("_t"))
-    rebuilt = rebuilt.select(text_col, F.array_join(F.transform("_t", lambda s: s["std"]), ", ").alias(out))
-    out_df = texts.join(rebuilt, text_col, "left")
-    return out_df.withColumn(out, F.coalesce(F.col(out), F.lit("")))
+    return rebuilt.select(text_col, F.array_join(F.transform("_t", lambda s: s["std"]), ", ").alias(out))
