@@ -20,7 +20,7 @@ from labelaudit.plans.registry import joined_items
 from labelaudit.plans.scoring import conflicts_of, explained
 from labelaudit.plans.vocabulary import CLUSTER_THRESHOLD, clusters_of
 from labelaudit.schemas import PRODUCT
-from labelaudit.session import output_dir
+from labelaudit.session import is_written, numbered_folders, output_dir
 from labelaudit.sources.csv import write_csv_folder
 from labelaudit.sources.tables import Tables
 
@@ -63,6 +63,37 @@ def _save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _save_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` unless a complete table is already at ``path`` (left by a
+    stopped run of the same snapshot); either way read it back."""
+    spark = df.sparkSession
+    if not is_written(spark, path):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+SNAPSHOT_PREFIX = "snapshot="
+PUBLISHED = "published"
+
+
+def open_snapshot(spark: SparkSession, out: str) -> str:
+    """Folder of the snapshot this publish writes: the newest one if a stopped
+    run left it unpublished, else a new one numbered after it."""
+    numbers = numbered_folders(spark, out, SNAPSHOT_PREFIX)
+    if numbers and not is_written(spark, os.path.join(out, f"{SNAPSHOT_PREFIX}{numbers[-1]}", PUBLISHED)):
+        return os.path.join(out, f"{SNAPSHOT_PREFIX}{numbers[-1]}")
+    return os.path.join(out, f"{SNAPSHOT_PREFIX}{(numbers[-1] + 1) if numbers else 1}")
+
+
+def published_snapshot(spark: SparkSession, out: str) -> str | None:
+    """Folder of the newest published snapshot below ``out``, if any."""
+    for n in reversed(numbered_folders(spark, out, SNAPSHOT_PREFIX)):
+        folder = os.path.join(out, f"{SNAPSHOT_PREFIX}{n}")
+        if is_written(spark, os.path.join(folder, PUBLISHED)):
+            return folder
+    return None
+
+
 def graded_claims(t: Tables, out: str | None = None, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
     """Claim-making joined items with standardised text, grade and labels.
 
@@ -144,19 +175,28 @@ def build_mention_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish(t: Tables, out: str) -> DataFrame:
-    """Full reload: ingredient, category, product and bridge tables, then
-    statistics, scores, summaries and the conflicts file."""
+    """Full reload into a new snapshot below ``out``: ingredient, category,
+    product and bridge tables, then statistics, scores, summaries, band-edge
+    counts and the conflicts file.
+
+    Tables are written into a numbered snapshot folder that is marked
+    published only at the end, so readers of the last published snapshot
+    never see a half-written reload. A run stopped part-way is resumed: the
+    rerun reuses the unpublished snapshot and keeps the tables it already
+    wrote completely.
+    """
     spark = t.spark
+    out = open_snapshot(spark, out)
     master = t.ingredient_master
     cleaning.assert_unique_keys(master, "code")
-    ingredient = _save(
+    ingredient = _save_once(
         dense_ids(master, [F.col("code").asc()]).select("id", *master.columns), os.path.join(out, "ingredient")
     )
     graded = graded_claims(t, os.path.join(out, "grading"))
     stage = product_stage(graded)
     cleaning.assert_unique_keys(stage, "external_code")
-    stage = _save(stage, os.path.join(out, "product_stage"))
-    categories = _save(
+    stage = _save_once(stage, os.path.join(out, "product_stage"))
+    categories = _save_once(
         products.category_upsert(t.food_category, stage.select(F.col("category_name").alias("name"))),
         os.path.join(out, "food_category"),
     )
@@ -177,7 +217,7 @@ def publish(t: Tables, out: str) -> DataFrame:
         F.lit("").alias("summary"),
         F.lit(None).cast("timestamp").alias("deleted_at"),
     )
-    product = _save(product, os.path.join(out, "product_loaded"))
+    product = _save_once(product, os.path.join(out, "product_loaded"))
     mentions = mention_rows(graded, matching.Dictionary(t.ingredient_synonym, master))
     keyed = product.filter(F.col("external_code").isNotNull()).select("product_id", F.col("external_code").alias("external_food_code"))
     bridge = (
@@ -186,7 +226,7 @@ def publish(t: Tables, out: str) -> DataFrame:
         .groupBy("product_id", "ingredient_id")
         .agg(F.min("sequence").cast("int").alias("sequence"))
     )
-    bridge = _save(bridge, os.path.join(out, "product_ingredient"))
+    bridge = _save_once(bridge, os.path.join(out, "product_ingredient"))
     links = bridge.join(
         ingredient.select(F.col("id").alias("ingredient_id"), "code", "name", "risk_level", "ingredient_type"), "ingredient_id"
     )
@@ -197,15 +237,17 @@ def publish(t: Tables, out: str) -> DataFrame:
     )
     live = product.filter(F.col("deleted_at").isNull()).join(per_product, "product_id", "left")
     live = live.withColumn("mentions", F.coalesce("mentions", F.array().cast(per_product.schema["mentions"].dataType)))
-    stats = _save(scoring.product_stats(live), os.path.join(out, "product_stats"))
-    sat = _save(scoring.grade_saturation(stats), os.path.join(out, "saturation"))
+    stats = _save_once(scoring.product_stats(live), os.path.join(out, "product_stats"))
+    sat = _save_once(scoring.grade_saturation(stats), os.path.join(out, "saturation"))
     from labelaudit.plans.products import rescore
 
-    scored = _save(rescore(product, stats, sat).select(*PRODUCT.fieldNames()), os.path.join(out, "product"))
+    scored = _save_once(rescore(product, stats, sat).select(*PRODUCT.fieldNames()), os.path.join(out, "product"))
     banded = scoring.with_saturation(stats, sat).withColumn("score", scoring.score_column())
     write_csv_folder(conflicts_of(banded), os.path.join(out, "conflicts"))
     scoring.band_edge_counts(banded).write.mode("overwrite").parquet(os.path.join(out, "band_edges"))
     explained(stats, sat).select("product_id", "reason", "names").write.mode("overwrite").parquet(os.path.join(out, "reasons"))
+    log = scored.agg(F.count(F.lit(1)).alias("products"), F.count_if(F.col("deleted_at").isNull()).alias("live"))
+    log.write.mode("overwrite").parquet(os.path.join(out, PUBLISHED))
     return scored
 
 

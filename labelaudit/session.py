@@ -72,3 +72,29 @@ def output_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
     return os.path.join(shared_root(spark), "labelaudit", job, tag)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was completely written at ``path`` (its commit marker
+    exists)."""
+    p, fs = _fs(spark, os.path.join(path, "_SUCCESS"))
+    return bool(fs.exists(p))
+
+
+def numbered_folders(spark: SparkSession, base: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the folders ``<base>/<prefix>n``, ascending."""
+    p, fs = _fs(spark, base)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix) :].isdigit():
+            out.append(int(name[len(prefix) :]))
+    return sorted(out)
