@@ -67,11 +67,16 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 @dataclass
 class WordSlice:
     """Words of some consecutive rows: ``first_row`` is the batch row of text 0;
-    ``bounds[i]:bounds[i+1]`` are the words of text ``i``."""
+    ``bounds[i]:bounds[i+1]`` are the words of text ``i``; ``raw`` holds the
+    texts' bytes as they are, ``starts`` and ``ends`` the place of each word in it."""
 
     first_row: int
     bounds: np.ndarray
     hashes: np.ndarray
+    raw: np.ndarray
+    edges: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -112,7 +117,8 @@ def word_slices(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Itera
     raw, offsets = text_bytes(column)
     for first, last in row_slices(offsets):
         base = offsets[first]
-        data = _LOWER[raw[base : offsets[last]]]
+        own = raw[base : offsets[last]]
+        data = _LOWER[own]
         edges = offsets[first : last + 1] - base
         inside = np.zeros(len(data) + 2, dtype=bool)
         inside[1:-1] = ~separators[data]
@@ -124,7 +130,13 @@ def word_slices(column: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Itera
         begins &= inside[1:-1]
         finishes &= inside[1:-1]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-        yield WordSlice(first, np.searchsorted(starts, edges), span_hashes(data, starts, ends))
+        hashes = span_hashes(data, starts, ends)
+        yield WordSlice(first, np.searchsorted(starts, edges), hashes, own, edges, starts, ends)
+
+
+def beginnings(words: WordSlice, size: int) -> np.ndarray:
+    """Hash of each word's first ``size`` bytes, or of the whole shorter word."""
+    return span_hashes(_LOWER[words.raw], words.starts, np.minimum(words.starts + size, words.ends))
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
