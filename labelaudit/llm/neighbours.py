@@ -64,21 +64,17 @@ class MultiIndex:
         # product is the smallest angle.
         rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0.0))
         self.codes = binary_codes(np.column_stack([vectors, rest]), rotations)
-        self.members = np.argsort(self.codes, axis=0, kind="stable")
         #: Where a search starts: the radius that the one before it needed.
         self.radius = 2 * SUBSTRINGS - 1
-        self.buckets = []
-        for i in range(SUBSTRINGS):
-            values, counts = np.unique(self.codes[:, i], return_counts=True)
-            self.buckets.append((values, counts))
+        #: Per substring: the values that occur, and the bucket of each vector.
+        self.buckets = [np.unique(self.codes[:, i], return_inverse=True) for i in range(SUBSTRINGS)]
 
     def within(self, code: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """Every vector whose code differs in at most ``radius`` bits, and by how
         many it does."""
         found = np.zeros(len(self.ids), dtype=bool)
-        for i, (values, counts) in enumerate(self.buckets):
-            near = np.bitwise_count(values ^ code[i]) <= radius // SUBSTRINGS
-            found[self.members[np.repeat(near, counts), i]] = True
+        for (values, bucket), part in zip(self.buckets, code):
+            found |= (np.bitwise_count(values ^ part) <= radius // SUBSTRINGS)[bucket]
         at = np.flatnonzero(found)
         differing = np.bitwise_count(self.codes[at] ^ code).sum(axis=1)
         inside = differing <= radius
