@@ -123,7 +123,11 @@ def scan_licenses(
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(order) > F.when(F.col("whole"), 0).otherwise(MAX_SHIFT)
     merged = (
-        votes.where("template is null or not whole or size(places) = size")
+        votes.where(
+            # A phrase needs every pair. On a long template's diagonal a single
+            # pair is chance.
+            "template is null or if(whole, size(places) = size, size(places) > 1 or size < 16)"
+        )
         .withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(order))
         .groupBy(*keys, "span")
         .agg(
