@@ -20,9 +20,9 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # exponent. A bare leading point is not a key.
 KEY_DECIMAL = r"^([+-]?)([0-9]+)(\.([0-9]*))?([eE]([+-]?[0-9]+))?$"
 
-# Keys whose exponent would place the point beyond this many digits are left
-# as they are rather than expanded into enormous strings.
-MAX_KEY_DIGITS = 64
+# An exponent beyond this is no key but damage: written out, it would fill the
+# executor's memory, so the text stays as it is. Plain digits have no limit.
+MAX_EXPONENT = 10_000
 
 _INF = float("inf")
 
@@ -62,5 +62,5 @@ def integer_key(col: Column) -> Column:
     signed = F.when((sign == "-") & (magnitude != "0"), F.concat(F.lit("-"), magnitude)).otherwise(
         magnitude
     )
-    numeric = v.rlike(KEY_DECIMAL) & exp.isNotNull() & (point <= MAX_KEY_DIGITS)
+    numeric = v.rlike(KEY_DECIMAL) & exp.isNotNull() & (exp <= MAX_EXPONENT)
     return F.when(v == "", F.lit(None).cast("string")).when(numeric, signed).otherwise(v)

@@ -56,10 +56,10 @@ def contains_any(col: Column, needles: Iterable[str]) -> Column:
     conds = [F.instr(col, n) > 0 for n in needles if n]
     if not conds:
         return F.lit(False)
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return F.coalesce(out, F.lit(False))
+    # Joined in pairs, so the expression's depth grows with the logarithm.
+    while len(conds) > 1:
+        conds = [a | b for a, b in zip(conds[::2], conds[1::2])] + (conds[-1:] if len(conds) % 2 else [])
+    return F.coalesce(conds[0], F.lit(False))
 
 
 def found_names(col: Column, needles: Iterable[str]) -> Column:

@@ -35,11 +35,10 @@ from pyspark.sql import functions as F
 
 from labelaudit.session import ensure_checkpoint_dir
 
-BLOCK_SIZE = 2048
-MAX_ROUNDS = 10_000
-
 PAIR_SCHEMA = "token_a string, token_b string, similarity double"
 
+BLOCK_SIZE = 2048
+
 
 def unit_vectors(vectors: DataFrame, token_col: str = "token", vector_col: str = "vector") -> DataFrame:
     """(token, v) with v the vector scaled to unit length in double; zero or
@@ -151,7 +150,7 @@ def verified_pairs(unit: DataFrame, candidates: DataFrame) -> DataFrame:
     return j.select("token_a", "token_b", dot(F.col("va"), F.col("vb")).alias("similarity"))
 
 
-def average_linkage(unit: DataFrame, edges: DataFrame, threshold: float, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def average_linkage(unit: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
     """(token, cluster) by average-linkage merging below ``threshold``.
 
     ``edges`` are candidate token pairs (token_a < token_b) that contain
@@ -163,7 +162,8 @@ def average_linkage(unit: DataFrame, edges: DataFrame, threshold: float, max_rou
     members = unit.select("token", F.col("token").alias("cluster")).checkpoint()
     clusters = unit.select(F.col("token").alias("cluster"), F.lit(1).cast("long").alias("n"), F.col("v").alias("s")).checkpoint()
     e = edges.select(F.col("token_a").alias("a"), F.col("token_b").alias("b")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    # Every turn merges at least the closest pair, so this ends.
+    while True:
         ca = clusters.select(F.col("cluster").alias("a"), F.col("n").alias("na"), F.col("s").alias("sa"))
         cb = clusters.select(F.col("cluster").alias("b"), F.col("n").alias("nb"), F.col("s").alias("sb"))
         d = 1.0 - dot(F.col("sa"), F.col("sb")) / (F.col("na") * F.col("nb"))
@@ -215,6 +215,7 @@ def average_linkage(unit: DataFrame, edges: DataFrame, threshold: float, max_rou
 def cluster_tokens(vectors: DataFrame, threshold: float, approximate: bool = False) -> DataFrame:
     """(token, cluster) for every token of ``vectors``; tokens without a
     usable vector stay alone."""
+    ensure_checkpoint_dir(vectors.sparkSession)
     unit = unit_vectors(vectors).checkpoint()
     if approximate:
         edges = lsh_candidate_pairs(unit)

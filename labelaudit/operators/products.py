@@ -24,7 +24,7 @@ def product_projection(nutrition: DataFrame) -> DataFrame:
         repair_key(F.col("report_no")).alias("external_code"),
         F.col("food_name").alias("name"),
         F.col("category").alias("category_name"),
-        F.bround(cal, 0).cast("int").alias("calories"),
+        F.bround(cal, 0).try_cast("int").alias("calories"),
         plain_double(F.col("sugar")).alias("sugar"),
         plain_double(F.col("sodium")).alias("sodium"),
     )

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from labelaudit.functions import contains_any, found_names
 
-# Upper bound on watch-list names held as literal expressions.
-MAX_WATCHLIST_NAMES = 5_000
-
 GROUPS = ("premium", "synthetic", "blood", "additive")
 
 
@@ -54,9 +51,7 @@ class Watchlist:
 
     @classmethod
     def from_master(cls, master: DataFrame) -> Watchlist:
-        rows = group_membership(master).filter(F.col("name").isNotNull()).limit(MAX_WATCHLIST_NAMES + 1).collect()
-        if len(rows) > MAX_WATCHLIST_NAMES:
-            raise ValueError(f"watch-list has more than {MAX_WATCHLIST_NAMES} names")
+        rows = group_membership(master).filter(F.col("name").isNotNull()).collect()
         by = {g: sorted({r["name"] for r in rows if r["grp"] == g}) for g in GROUPS}
         return cls(*(tuple(by[g]) for g in GROUPS))
 
@@ -82,7 +77,7 @@ def matching_dictionary(synonyms: DataFrame, master: DataFrame, known_only: bool
     are fixed-size dimensions, so the global rank runs in one task.
     """
     m = master.select("code", "risk_level", "ingredient_type", "name")
-    d = synonyms.join(F.broadcast(m), "code", "inner" if known_only else "left")
+    d = synonyms.join(m, "code", "inner" if known_only else "left")
     d = d.withColumn("length", F.length("surface"))
     w = Window.orderBy(F.col("length").desc(), F.col("priority").asc(), F.col("surface"), F.col("code"))
     return d.withColumn("match_rank", F.row_number().over(w)).select(

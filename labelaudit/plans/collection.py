@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from labelaudit.operators import cleaning
 from labelaudit.schemas import NUTRIENTS
-from labelaudit.session import output_dir
+from labelaudit.session import is_folder, output_dir
 from labelaudit.sources import pages
-from labelaudit.sources.tables import Tables
+from labelaudit.sources.tables import Tables, table_path
 
 log = logging.getLogger(__name__)
 
+#: Part files that one step of the page stream takes; each step rewrites the
+#: state once.
+FILES_PER_TRIGGER = 1000
+
 MATERIAL_FIELDS = ("report_no", "product_name", "maker", "product_type", "raw_text", "ordinal", "changed_on")
 
 
@@ -25,20 +29,27 @@ def parsed_pages(spark: SparkSession, root: str) -> DataFrame:
     return pages.parse_pages(Tables(spark, root).registry_pages)
 
 
+def write_rejects(parsed: DataFrame, folder: str) -> None:
+    """Keep the pages that are not ok, with their payload, below ``folder``."""
+    parsed.filter(F.col("status") != "ok").select(
+        "page_id", "run_id", "source", "requested_category", "start_idx", "end_idx", "fetched_at", "status", "payload"
+    ).write.mode("overwrite").parquet(os.path.join(folder, "rejects"))
+
+
 def page_audit(spark: SparkSession, root: str) -> DataFrame:
     """Status, record count and advertised total of every landed page; pages
     that are not ok are also written to a reject table."""
     parsed = parsed_pages(spark, root)
-    out = os.path.join(output_dir(spark, "page_audit", root), "rejects")
-    parsed.filter(F.col("status") != "ok").select(
-        "page_id", "run_id", "source", "requested_category", "start_idx", "end_idx", "fetched_at", "status", "payload"
-    ).write.mode("overwrite").parquet(out)
+    write_rejects(parsed, output_dir(spark, "page_audit", root))
     return parsed.select("page_id", "source", "status", "records", "total_count")
 
 
 def nutrition_xml_records(spark: SparkSession, root: str) -> DataFrame:
-    """One nutrition record per XML item of well-formed pages."""
-    return pages.nutrition_records(parsed_pages(spark, root))
+    """One nutrition record per XML item of well-formed pages; pages that are not
+    ok are written to a reject table."""
+    parsed = parsed_pages(spark, root)
+    write_rejects(parsed.filter(F.col("source") == pages.XML_SOURCE), output_dir(spark, "nutrition_xml_records", root))
+    return pages.nutrition_records(parsed)
 
 
 def materials_json_records(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +64,7 @@ def page_gap_report(spark: SparkSession, root: str) -> DataFrame:
 
 def category_profile(spark: SparkSession, root: str) -> DataFrame:
     """Returned categories per requested category, with an exact-match flag."""
-    r = nutrition_xml_records(spark, root)
+    r = pages.nutrition_records(parsed_pages(spark, root))
     g = r.groupBy("requested_category", "category").agg(F.count(F.lit(1)).alias("n"))
     return g.withColumn("exact", F.coalesce(F.col("category") == F.col("requested_category"), F.lit(False)))
 
@@ -64,7 +75,7 @@ def exact_category(records: DataFrame) -> DataFrame:
 
 def exact_category_filter(spark: SparkSession, root: str) -> DataFrame:
     """Records whose category equals the requested one exactly."""
-    r = exact_category(nutrition_xml_records(spark, root))
+    r = exact_category(pages.nutrition_records(parsed_pages(spark, root)))
     return r.select("page_id", "item_pos", "requested_category", "category", "food_code")
 
 
@@ -158,4 +169,7 @@ def page_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     from labelaudit.streaming.page_stream import run_page_stream
 
     out = output_dir(spark, "page_stream_ingest", root)
-    return run_page_stream(spark, root, out, file_pattern="registry_pages.parquet")
+    table = table_path(root, "registry_pages")
+    if is_folder(spark, table):
+        return run_page_stream(spark, table, out, file_pattern="*.parquet", files_per_trigger=FILES_PER_TRIGGER)
+    return run_page_stream(spark, root, out, file_pattern=os.path.basename(table))

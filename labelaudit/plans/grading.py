@@ -3,12 +3,16 @@ labels and the trap report."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 from labelaudit.operators import claims, grading, watchlist
 from labelaudit.plans.registry import joined_items
+from labelaudit.session import output_dir
+from labelaudit.sources.csv import read_csv_folder, write_csv_folder
 from labelaudit.sources.tables import Tables
 
 
@@ -38,9 +42,11 @@ def watchlist_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def watchlist_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """Validated, ranked matching dictionary of known synonyms."""
+    """Validated, ranked matching dictionary of known synonyms; synonyms of
+    unknown codes are written aside."""
     t = Tables(spark, root)
-    watchlist.validate_master(t.ingredient_master, t.ingredient_synonym)
+    unknown = watchlist.validate_master(t.ingredient_master, t.ingredient_synonym)
+    unknown.write.mode("overwrite").parquet(os.path.join(output_dir(spark, "watchlist_dictionary", root), "unknown_codes"))
     return watchlist.matching_dictionary(t.ingredient_synonym, t.ingredient_master)
 
 
@@ -79,11 +85,15 @@ def trap_claim_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def blacklist_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """Grade-3 claim-making items for manual review."""
+    """Grade-3 claim-making items for manual review, also written as a CSV folder
+    (with its header when there are none)."""
     g = graded_items(Tables(spark, root), claims_only=True)
-    return g.filter(F.col("grade") == 3).select(
+    rows = g.filter(F.col("grade") == 3).select(
         "food_code", "food_name", "report_no", "raw_text", "blood_sugar_trap", "additive_trap", "fake_zero"
     )
+    path = os.path.join(output_dir(spark, "blacklist_candidates", root), "blacklist")
+    write_csv_folder(rows, path)
+    return read_csv_folder(spark, path, rows.schema)
 
 
 def grade_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from labelaudit.functions import normalize_key
 from labelaudit.operators import matching
 from labelaudit.operators.materials import latest_material_rows, materials_rollup
 from labelaudit.operators.cleaning import normalize_report_keys
+from labelaudit.session import output_dir, written
 from labelaudit.sources.tables import Tables
 
 
@@ -41,13 +42,14 @@ def ingredient_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Watch-list ingredients and allergens of each product in label order."""
     p = product_mentions(Tables(spark, root))
     m = p.select("product_id", "external_code", F.explode("mentions").alias("m"))
-    return m.select(
+    rows = m.select(
         "product_id",
         "external_code",
         F.col("m.code").alias("ingredient_code"),
         F.col("m.surface").alias("ingredient_name"),
         F.col("m.sequence").alias("sequence"),
     )
+    return written(rows, output_dir(spark, "ingredient_mentions", root), "mentions")
 
 
 def product_allergens(spark: SparkSession, root: str) -> DataFrame:
@@ -94,13 +96,17 @@ def _live_products(t: Tables) -> DataFrame:
 
 
 def bridge_resolve(spark: SparkSession, root: str) -> DataFrame:
-    """Product–ingredient links of live products, lowest sequence per link."""
+    """Product–ingredient links of live products, lowest sequence per link. The
+    bridge table and the counts of dropped rows are written."""
     t = Tables(spark, root)
     links = bridge_dedup(spark, root)
     resolved = links.join(_live_products(t), "report_no", "inner").join(
-        F.broadcast(ingredient_ids(t.ingredient_master)), F.col("ingredient_code") == F.col("code"), "inner"
+        ingredient_ids(t.ingredient_master), F.col("ingredient_code") == F.col("code"), "inner"
     )
-    return resolved.groupBy("product_id", "ingredient_id").agg(F.min("sequence").cast("int").alias("sequence"))
+    bridge = resolved.groupBy("product_id", "ingredient_id").agg(F.min("sequence").cast("int").alias("sequence"))
+    folder = output_dir(spark, "bridge_resolve", root)
+    written(bridge_drop_counts(spark, root), folder, "dropped")
+    return written(bridge, folder, "bridge")
 
 
 def bridge_drop_counts(spark: SparkSession, root: str) -> DataFrame:

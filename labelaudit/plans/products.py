@@ -12,7 +12,7 @@ from labelaudit.operators import cleaning, products, scoring
 from labelaudit.operators.ids import dense_ids
 from labelaudit.plans.scoring import explained, stats_of
 from labelaudit.schemas import PRODUCT
-from labelaudit.session import output_dir
+from labelaudit.session import output_dir, written
 from labelaudit.sources.csv import read_csv_folder, write_csv_folder
 from labelaudit.sources.tables import Tables
 
@@ -31,9 +31,10 @@ def dedup_by_code(nutrition: DataFrame) -> DataFrame:
 
 def longest_name_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One nutrition item per repaired code, and every item without a code."""
-    out = dedup_by_code(Tables(spark, root).food_nutrition)
+    out = dedup_by_code(Tables(spark, root).food_nutrition).select("report_no", "food_code", "food_name")
+    out = written(out, output_dir(spark, "longest_name_dedup", root), "items")
     cleaning.assert_unique_keys(out, "report_no")
-    return out.select("report_no", "food_code", "food_name")
+    return out
 
 
 def category_upsert(spark: SparkSession, root: str) -> DataFrame:

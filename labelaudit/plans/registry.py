@@ -56,14 +56,13 @@ def materials_rollup(spark: SparkSession, root: str) -> DataFrame:
 def joined_items(t: Tables, nutrition: DataFrame | None = None) -> DataFrame:
     """Nutrition items (normalised keys) joined to the roll-up of their reports.
 
-    The roll-up is computed only for reports some item points at; the key
-    filter runs after the per-text reduction, so a hot report is already
-    collapsed when it is shuffled by report number.
+    The roll-up is computed only for reports some item points at: filings of
+    other reports are dropped before anything is aggregated.
     """
     n = t.food_nutrition if nutrition is None else nutrition
     n = n.withColumn("report_no", normalize_key(F.col("report_no"))).filter(F.col("report_no").isNotNull())
     m = cleaning.normalize_report_keys(t.raw_materials)
-    latest = materials.latest_material_rows(m).join(n.select("report_no").distinct(), "report_no", "left_semi")
+    latest = materials.latest_material_rows(m.join(n.select("report_no").distinct(), "report_no", "left_semi"))
     rollup = materials.materials_rollup(latest)
     return n.join(rollup, "report_no", "inner")
 

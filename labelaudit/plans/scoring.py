@@ -3,11 +3,16 @@ per-grade saturation, band scores, explanations and grade conflicts."""
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelaudit.operators import scoring
 from labelaudit.plans.mentions import product_mentions
+from labelaudit.session import output_dir
+from labelaudit.sources.csv import read_csv_folder, write_csv_folder
 from labelaudit.sources.tables import Tables
 
 
@@ -37,6 +42,14 @@ def product_ingredient_stats(spark: SparkSession, root: str) -> DataFrame:
     return stats_of(Tables(spark, root))
 
 
+def written_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The statistics written once and read back: saturation and score both need
+    them, and matching the texts is the costly part."""
+    path = os.path.join(output_dir(spark, "product_stats", root), uuid.uuid4().hex)
+    stats_of(Tables(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def grade_saturation(spark: SparkSession, root: str) -> DataFrame:
     """Exact 95th-percentile weights per grade."""
     return scoring.grade_saturation(stats_of(Tables(spark, root)))
@@ -54,7 +67,7 @@ def scored(stats: DataFrame, saturation: DataFrame) -> DataFrame:
 
 def band_score(spark: SparkSession, root: str) -> DataFrame:
     """0–100 score of each live product inside its grade's band."""
-    s = stats_of(Tables(spark, root))
+    s = written_stats(spark, root)
     return scored(s, scoring.grade_saturation(s)).select("product_id", "grade", "score")
 
 
@@ -66,7 +79,7 @@ def explained(stats: DataFrame, saturation: DataFrame, templates=scoring.Summary
 
 def summary_text(spark: SparkSession, root: str) -> DataFrame:
     """Explanation reason, cited names and summary of each live product."""
-    s = stats_of(Tables(spark, root))
+    s = written_stats(spark, root)
     return explained(s, scoring.grade_saturation(s)).select("product_id", "reason", "names", "summary")
 
 
@@ -84,9 +97,13 @@ def conflicts_of(scored_stats: DataFrame) -> DataFrame:
 
 
 def grade_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    """Live products whose grade contradicts their matched ingredients."""
-    s = stats_of(Tables(spark, root))
-    return conflicts_of(scored(s, scoring.grade_saturation(s)))
+    """Live products whose grade contradicts their matched ingredients, also
+    written as a CSV folder (with its header when there are none)."""
+    s = written_stats(spark, root)
+    rows = conflicts_of(scored(s, scoring.grade_saturation(s)))
+    path = os.path.join(output_dir(spark, "grade_conflicts", root), "conflicts")
+    write_csv_folder(rows, path)
+    return read_csv_folder(spark, path, rows.schema)
 
 
 def conflict_counts(spark: SparkSession, root: str) -> DataFrame:

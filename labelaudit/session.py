@@ -12,7 +12,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -70,16 +70,30 @@ def output_dir(spark: SparkSession, job: str, source: str) -> str:
     The folder depends on the input path, so reruns over the same input reuse
     it (restart, overwrite) while different inputs never share one.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    full = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(full.encode("utf-8")).hexdigest()[:12]
     return os.path.join(shared_root(spark), "labelaudit", job, tag)
 
 
+def written(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as the Parquet table ``name`` of ``folder`` and read it back."""
+    path = os.path.join(folder, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system Spark reads."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether a table was completely written at ``path`` (its commit marker
     exists)."""

@@ -9,11 +9,13 @@ written so that reading them back with the same schema gives the same rows
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labelaudit.session import is_folder
 from labelaudit.sources.files import FALLBACK_CHARSET, allow_fallback_charset, line_checks
 
 NULL_TOKEN = "\\N"
@@ -38,36 +40,40 @@ def detect_encodings(spark: SparkSession, path: str) -> DataFrame:
     return checks.select("path", (F.col("invalid_lines") == 0).alias("utf8"))
 
 
-def _encoding_of(spark: SparkSession, path: str) -> str:
-    rows = detect_encodings(spark, path).agg(F.bool_and("utf8").alias("ok")).first()
-    return "UTF-8" if rows is None or rows["ok"] in (None, True) else FALLBACK_CHARSET
-
-
 def scan_registry_csv(
     spark: SparkSession,
     path: str,
     headers: Sequence[tuple[str, str]] = MATERIALS_HEADERS,
     encoding: str | None = None,
 ) -> DataFrame:
-    """Read a registry extract as text columns renamed by ``headers``.
+    """Read a registry extract, a file or a folder of them, as text columns
+    renamed by ``headers``.
 
-    Header names are trimmed; a missing required header raises ``ValueError``
-    before any data is read. Non-UTF-8 files are read as CP949. Empty fields
-    become null.
+    Every file is judged by itself: its charset is ``encoding`` or, without it,
+    UTF-8 or else CP949, and its header names are trimmed; a missing required
+    header raises ``ValueError`` before any data is read. Empty fields become
+    null. An extract has few files, so there is one scan for each.
     """
-    enc = encoding or _encoding_of(spark, path)
-    if enc != "UTF-8":
+    charsets = [(r["path"], r["utf8"]) for r in detect_encodings(spark, path).orderBy("path").collect()]
+    if not charsets or not is_folder(spark, path):
+        charsets = [(path, all(utf8 for _, utf8 in charsets))]
+    scans = [_scan_file(spark, p, headers, encoding or ("UTF-8" if ok else FALLBACK_CHARSET)) for p, ok in charsets]
+    return reduce(DataFrame.unionByName, scans)
+
+
+def _scan_file(spark: SparkSession, path: str, headers: Sequence[tuple[str, str]], encoding: str) -> DataFrame:
+    if encoding != "UTF-8":
         allow_fallback_charset(spark)
-    reader = (
+    raw = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("encoding", enc)
+        .option("encoding", encoding)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
+        .csv(path)
     )
-    raw = reader.csv(path)
-    trimmed = {c: c.strip().lstrip("﻿").strip() for c in raw.columns}
+    trimmed = {c: c.strip().lstrip("\ufeff").strip() for c in raw.columns}
     by_name = {v: k for k, v in trimmed.items()}
     missing = [h for h, _ in headers if h not in by_name]
     if missing:
@@ -87,6 +93,8 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", NULL_TOKEN)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
@@ -100,6 +108,8 @@ def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("escape", '"')
         .option("multiLine", True)
         .option("nullValue", NULL_TOKEN)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )

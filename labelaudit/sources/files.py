@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 # First line of a large-file storage pointer stub, and the largest stub size.
 POINTER_SPEC = "version https://git-lfs.github.com/spec/v1"
-POINTER_MAX_BYTES = 1024
 UTF8 = "UTF-8"
 FALLBACK_CHARSET = "x-windows-949"
 
@@ -76,7 +75,7 @@ def audit_landing_files(spark: SparkSession, folder: str, expected: Sequence[str
     """
     found = list_files(spark, folder).join(line_checks(spark, folder), "path", "left")
     lines = F.coalesce(F.col("lines"), F.lit(0)).cast("long")
-    pointer = (F.col("bytes") <= POINTER_MAX_BYTES) & F.coalesce(F.col("pointer_line"), F.lit(False))
+    pointer = F.coalesce(F.col("pointer_line"), F.lit(False))
     status = F.when(F.col("bytes") == 0, "empty").when(pointer, "pointer").otherwise("ok")
     encoding = F.when(status != "ok", F.lit(None).cast("string")).when(
         F.coalesce(F.col("invalid_lines"), F.lit(0)) == 0, UTF8

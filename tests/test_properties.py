@@ -14,7 +14,7 @@ from labelaudit.operators.scoring import BANDS
 from labelaudit.plans import grading, mentions, registry, scoring
 from labelaudit.sources.tables import Tables
 
-from conftest import data_root, row_multiset
+from table_checks import data_root, row_multiset
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

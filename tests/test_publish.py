@@ -13,7 +13,7 @@ from labelaudit.operators import scoring
 from labelaudit.plans import jobs
 from labelaudit.sources.tables import Tables
 
-from conftest import data_root, row_multiset
+from table_checks import data_root, row_multiset
 
 
 def test_stopped_publish_resumes_same_snapshot(spark, monkeypatch):

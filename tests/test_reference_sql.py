@@ -12,7 +12,7 @@ import pytest
 from labelaudit.plans import collection, grading, jobs, mentions, products, registry, scoring, vocabulary
 from labelaudit.plans.reference import reference_sql
 
-from conftest import data_root, row_multiset
+from table_checks import data_root, row_multiset
 
 MODULES = (collection, grading, jobs, mentions, products, registry, scoring, vocabulary)
 SQL = reference_sql()
