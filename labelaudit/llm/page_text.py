@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labelaudit.llm.storage import run_folder, saved
 from labelaudit.llm.urls import url_host
 
 #: Share of the best path's text that a deeper path must hold to be preferred.
@@ -212,10 +213,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
     White space inside a block becomes one space, blocks are joined by a line
     break. Null and empty pages, and pages without an article, give an empty
     text; pages without a host vote together.
+
+    The hosts' paths are written first, so the planner knows their size: it
+    broadcasts them while they are small and the pages then need no shuffle;
+    beyond that adaptive execution splits the pages of a hot host.
     """
     own = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
+    paths = saved(host_paths(pages), run_folder(pages.sparkSession, "page_text"), "host_paths")
     return (
-        own.join(host_paths(pages), "host", "left")
+        own.join(paths, "host", "left")
         .select("page_id", "url", "html", "path")
         .mapInArrow(_extract, "page_id long, url string, text string")
     )
