@@ -19,6 +19,7 @@ import pytest
 import tiktoken
 import tokenizers
 
+from labelaudit.llm import near_duplicates
 from labelaudit.llm.byte_bpe import SPLIT_PATTERN, PerfectHash, encode_texts
 from labelaudit.llm.exact_duplicates import DigestIndex
 from labelaudit.llm.licenses import license_templates, scan_licenses
@@ -73,7 +74,9 @@ def _shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(docs, rows):
+@pytest.mark.parametrize("block_shingles", [near_duplicates.BLOCK_SHINGLES, 400])
+def test_near_duplicates_equal_brute_force(docs, rows, monkeypatch, block_shingles):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
     rows = [r for r in rows if r[0] is not None]
     sets = [_shingles(r[1]) for r in rows]
     group = list(range(len(rows)))
