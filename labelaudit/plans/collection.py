@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from labelaudit.operators import cleaning
 from labelaudit.schemas import NUTRIENTS
-from labelaudit.session import is_folder, output_dir
+from labelaudit.session import is_folder, numbered_folders, output_dir, written
 from labelaudit.sources import pages
 from labelaudit.sources.tables import Tables, table_path
 
@@ -52,14 +52,29 @@ def nutrition_xml_records(spark: SparkSession, root: str) -> DataFrame:
     return pages.nutrition_records(parsed)
 
 
+def append_batch(rows: DataFrame, folder: str) -> DataFrame:
+    """Append ``rows`` to the materials table below ``folder`` and return them.
+
+    They are written as a batch of their own first, so the rows returned are
+    exactly those appended."""
+    staged = os.path.join(folder, "batches", uuid.uuid4().hex)
+    rows.write.parquet(staged)
+    appended = rows.sparkSession.read.parquet(staged)
+    appended.write.mode("append").parquet(os.path.join(folder, "materials"))
+    return appended
+
+
 def materials_json_records(spark: SparkSession, root: str) -> DataFrame:
-    """Ingredient-declaration records of pages with a valid service status."""
-    return pages.materials_records(parsed_pages(spark, root))
+    """Ingredient-declaration records of pages with a valid service status,
+    appended to the materials table."""
+    rows = pages.materials_records(parsed_pages(spark, root))
+    return append_batch(rows, output_dir(spark, "materials_json_records", root))
 
 
 def page_gap_report(spark: SparkSession, root: str) -> DataFrame:
-    """Record ranges still to fetch per collection series."""
-    return pages.page_gaps(parsed_pages(spark, root))
+    """Record ranges still to fetch per collection series, also written as the
+    list that a stopped collection resumes from (``pages.in_ranges``)."""
+    return written(pages.page_gaps(parsed_pages(spark, root)), output_dir(spark, "page_gap_report", root), "resume")
 
 
 def category_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -102,19 +117,32 @@ def ingest_nutrition_pages(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+def load_materials_pages(landed: DataFrame, folder: str, resume: bool = False) -> DataFrame:
+    """Append the records of landed JSON pages to the materials table below
+    ``folder``; returns the rows appended.
+
+    The ranges still without a good page are kept as the resume list. With
+    ``resume`` only pages of the ranges on that list are loaded, so pages fetched
+    after a stop are added without repeating those already there.
+    """
+    spark = landed.sparkSession
+    landed = landed.filter(F.col("source") == pages.JSON_SOURCE)
+    lists = os.path.join(folder, "resume")
+    runs = numbered_folders(spark, lists, "run=")
+    batch = landed
+    if resume and runs:
+        batch = pages.in_ranges(landed, spark.read.parquet(os.path.join(lists, f"run={runs[-1]}")))
+    rows = pages.materials_records(pages.parse_pages(batch)).select("page_id", "row_pos", *MATERIAL_FIELDS)
+    appended = append_batch(rows, folder)
+    # Written last: a run stopped before this leaves the earlier list in force.
+    written(pages.page_gaps(pages.parse_pages(landed)), lists, f"run={runs[-1] + 1 if runs else 1}")
+    return appended
+
+
 def ingest_materials_pages(spark: SparkSession, root: str) -> DataFrame:
     """Landed JSON chunks appended to the materials table; returns this run's
     appended rows and writes the resume list."""
-    parsed = parsed_pages(spark, root)
-    out = output_dir(spark, "ingest_materials_pages", root)
-    js = parsed.filter(F.col("source") == pages.JSON_SOURCE)
-    pages.page_gaps(js).write.mode("overwrite").parquet(os.path.join(out, "resume"))
-    batch = pages.materials_records(js).select("page_id", "row_pos", *MATERIAL_FIELDS)
-    staged = os.path.join(out, "batches", uuid.uuid4().hex)
-    batch.write.parquet(staged)
-    appended = spark.read.parquet(staged)
-    appended.write.mode("append").parquet(os.path.join(out, "materials"))
-    return appended
+    return load_materials_pages(Tables(spark, root).registry_pages, output_dir(spark, "ingest_materials_pages", root))
 
 
 def merge_materials_pages(current: DataFrame | None, landed: DataFrame) -> DataFrame:

@@ -51,11 +51,33 @@ JSON_SERVICE = T.StructType(
         T.StructField("RESULT", T.StructType([T.StructField("CODE", T.StringType()), T.StructField("MSG", T.StringType())]), True),
     ]
 )
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 # First element name after an optional declaration and comments.
 _ROOT_PATTERN = r"^\s*(?:<\?xml[^>]*\?>)?\s*(?:<!--[\s\S]*?-->\s*)*<([A-Za-z_][\w.:-]*)"
 
+# Comments, processing instructions and character data, none of which opens or
+# closes an element.
+_NO_ELEMENTS = r"(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA\[.*?\]\]>"
+
+
+def _xml_ends_with_root(payload: Column, root: Column) -> Column:
+    """Whether nothing follows the root element, which ``from_xml`` does not check."""
+    bare = F.regexp_replace(F.regexp_replace(payload, _NO_ELEMENTS, ""), r"(</[^\s<>]+)\s+>", "$1>")
+    close = F.concat(F.lit("</"), root, F.lit(">"))
+    head = F.call_function("substring_index", bare, close, F.lit(1))
+    # With the root's name used again inside it, the last closing tag is the root's.
+    nested = F.regexp_count(head, F.concat(F.lit("<"), root, F.lit(r"[\s/>]"))) > 1
+    after_first = F.substr(bare, F.length(head) + F.length(close) + 1)
+    rest = F.when(nested, F.call_function("substring_index", bare, close, F.lit(-1))).otherwise(after_first)
+    return F.when(F.contains(bare, close), strip_ws(rest) == "").otherwise(bare.rlike(r"^[^<]*<[^<]*/>\s*$"))
+
+
+def _is_json(payload: Column) -> Column:
+    """Whether the text is exactly one JSON value. ``from_json`` ignores text after
+    a value, so the value is read as the first of two array elements."""
+    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(', "end"]')), "array<string>")
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == "end"), F.lit(False))
+
 
 def _integer(col: Column) -> Column:
     return strip_ws(col).try_cast("bigint")
@@ -65,7 +87,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``status``, ``records``, ``total_count`` and the parsed
     ``items`` (XML) or ``rows`` (JSON) array.
 
-    status: ``corrupt`` (not well-formed), ``error`` (wrong XML root, no
+    status: ``corrupt`` (not well-formed, or followed by more text), ``error`` (wrong XML root, no
     service object or a service code other than INFO-000), ``empty`` (valid,
     no records) or ``ok``.
     """
@@ -76,15 +98,16 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     x = F.from_xml(F.when(is_xml, payload), XML_SCHEMA, XML_OPTIONS)
     root = F.regexp_extract(payload, _ROOT_PATTERN, 1)
-    env = F.from_json(F.when(is_json, payload), f"{SERVICE_ID} string, {_CORRUPT} string", JSON_OPTIONS)
-    as_array = F.from_json(F.when(is_json, payload), "array<string>")
-    p = pages.withColumns({"_x": x, "_root": root, "_env": env, "_arr": as_array})
+    env = F.from_json(F.when(is_json, payload), f"{SERVICE_ID} string")
+    p = pages.withColumns({"_x": x, "_root": root, "_env": env, "_json": is_json & _is_json(payload)})
 
-    xml_corrupt = F.col("_x").isNull() | F.col(f"_x.{_CORRUPT}").isNotNull() | (F.col("_root") == "")
+    whole = _xml_ends_with_root(payload, F.col("_root"))
+    xml_corrupt = F.col("_x").isNull() | F.col(f"_x.{_CORRUPT}").isNotNull() | (F.col("_root") == "") | ~whole
     service_txt = F.col(f"_env.{SERVICE_ID}")
-    json_corrupt = (F.col("_env").isNull() | F.col(f"_env.{_CORRUPT}").isNotNull()) & F.col("_arr").isNull()
+    json_corrupt = ~F.col("_json")
     service = F.from_json(F.when(strip_ws(service_txt).startswith("{"), service_txt), JSON_SERVICE)
-    p = p.withColumn("_svc", service)
+    p = p.withColumns({"_svc": F.when(~json_corrupt, service), "_bad_xml": xml_corrupt})
+    xml_corrupt = F.col("_bad_xml")
 
     xml_items = F.col("_x.body.items.item")
     json_rows = F.col("_svc.row")
@@ -116,7 +139,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             "json_total": F.when(is_json, _integer(F.col("_svc.total_count"))),
         }
     )
-    return out.drop("_x", "_root", "_env", "_arr", "_svc")
+    return out.drop("_x", "_root", "_env", "_json", "_svc", "_bad_xml")
 
 
 def audit(pages: DataFrame) -> DataFrame:
@@ -201,6 +224,14 @@ def page_gaps(parsed: DataFrame, page_sizes: dict[str, int] = PAGE_SIZES) -> Dat
     )
 
 
+def in_ranges(landed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Landed pages of exactly the record ranges listed (as by ``page_gaps``)."""
+    cond = F.lit(True)
+    for c in ("source", "requested_category", "start_idx", "end_idx"):
+        cond = cond & landed[c].eqNullSafe(ranges[c])
+    return landed.join(ranges, cond, "left_semi")
+
+
 def latest_valid_pages(parsed: DataFrame, keys: list[str], statuses: tuple[str, ...]) -> DataFrame:
     """The page with the greatest (fetched_at, page_id) per range among pages
     whose status is in ``statuses`` (an aggregate, so repeats combine
