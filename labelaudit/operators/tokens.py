@@ -3,7 +3,7 @@ text standardisation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelaudit.functions import remove_ws, split_tokens
@@ -49,18 +49,39 @@ def alias_table(canonical: DataFrame) -> DataFrame:
     return keyed.groupBy("alias_key").agg(F.max(rank)["canonical"].alias("canonical"))
 
 
-def standardize(df: DataFrame, aliases: DataFrame, text_col: str = "raw_text", out: str = "std_text") -> DataFrame:
-    """Distinct texts with every token replaced by its alias (or kept as
-    stripped), joined with ``', '`` in order; no tokens gives ``''``.
+def text_key(text: Column) -> Column:
+    """A text's digest: tokens are regrouped by these few bytes, not by the text."""
+    return F.unhex(F.sha2(text, 256))
+
+
+def standardized_keys(texts: DataFrame, aliases: DataFrame, text_col: str, out: str) -> DataFrame:
+    """(``text_key``, ``out``) of each row of distinct non-null texts: every token
+    replaced by its alias (or kept as stripped), joined with ``', '`` in order.
 
-    Tokens of distinct texts are joined to the alias table (broadcast by the
-    planner when its measured size allows) and regrouped per text; each group
-    holds one text's tokens. A text without tokens keeps one null token, so
-    the regroup alone yields every text and no join back is needed.
+    Each group holds one text's tokens. A text without tokens keeps one null token,
+    so that it is regrouped as ``''``.
     """
-    texts = df.select(text_col).filter(F.col(text_col).isNotNull()).distinct()
-    toks = texts.select(text_col, F.posexplode_outer(split_tokens(F.col(text_col))).alias("pos", "token"))
+    toks = texts.select(
+        text_key(F.col(text_col)).alias("text_key"), F.posexplode_outer(split_tokens(F.col(text_col))).alias("pos", "token")
+    )
     toks = toks.withColumn("alias_key", remove_ws(F.col("token")))
     j = toks.join(aliases, "alias_key", "left").withColumn("std", F.coalesce("canonical", "token"))
-    rebuilt = j.groupBy(text_col).agg(F.array_sort(F.collect_list(F.struct("pos", "std"))).alias("_t"))
-    return rebuilt.select(text_col, F.array_join(F.transform("_t", lambda s: s["std"]), ", ").alias(out))
+    rebuilt = j.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("pos", "std"))).alias("_t"))
+    return rebuilt.select("text_key", F.array_join(F.transform("_t", lambda s: s["std"]), ", ").alias(out))
+
+
+def distinct_texts(df: DataFrame, text_col: str) -> DataFrame:
+    return df.select(text_col).filter(F.col(text_col).isNotNull()).distinct()
+
+
+def standardize(df: DataFrame, aliases: DataFrame, text_col: str = "raw_text", out: str = "std_text") -> DataFrame:
+    """Distinct texts with their standardised form."""
+    texts = distinct_texts(df, text_col)
+    keyed = texts.withColumn("text_key", text_key(F.col(text_col)))
+    return keyed.join(standardized_keys(texts, aliases, text_col, out), "text_key").select(text_col, out)
+
+
+def with_standardized(df: DataFrame, aliases: DataFrame, text_col: str = "raw_text", out: str = "std_text") -> DataFrame:
+    """Every row with the standardised form of its text (null for a null text)."""
+    std = standardized_keys(distinct_texts(df, text_col), aliases, text_col, out)
+    return df.withColumn("text_key", text_key(F.col(text_col))).join(std, "text_key", "left").drop("text_key")

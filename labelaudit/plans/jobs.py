@@ -9,6 +9,7 @@ materialised data rather than a long lineage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from labelaudit.plans.registry import joined_items
 from labelaudit.plans.scoring import conflicts_of, explained
 from labelaudit.plans.vocabulary import CLUSTER_THRESHOLD, clusters_of
 from labelaudit.schemas import PRODUCT
-from labelaudit.session import is_written, numbered_folders, output_dir
+from labelaudit.session import is_written, output_dir
 from labelaudit.sources.csv import write_csv_folder
+from labelaudit.sources.snapshots import input_identity, mark_published, open_snapshot, published_snapshot
 from labelaudit.sources.tables import Tables
 
 GRADED_COLUMNS = (
@@ -58,40 +60,25 @@ STAGE_COLUMNS = (
 )
 
 
+PUBLISH_INPUTS = (
+    "food_nutrition",
+    "raw_materials",
+    "food_category",
+    "ingredient_master",
+    "ingredient_synonym",
+    "token_vectors",
+)
+
+
 def _save(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _save_once(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` unless a complete table is already at ``path`` (left by a
-    stopped run of the same snapshot); either way read it back."""
-    spark = df.sparkSession
-    if not is_written(spark, path):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-SNAPSHOT_PREFIX = "snapshot="
-PUBLISHED = "published"
-
-
-def open_snapshot(spark: SparkSession, out: str) -> str:
-    """Folder of the snapshot this publish writes: the newest one if a stopped
-    run left it unpublished, else a new one numbered after it."""
-    numbers = numbered_folders(spark, out, SNAPSHOT_PREFIX)
-    if numbers and not is_written(spark, os.path.join(out, f"{SNAPSHOT_PREFIX}{numbers[-1]}", PUBLISHED)):
-        return os.path.join(out, f"{SNAPSHOT_PREFIX}{numbers[-1]}")
-    return os.path.join(out, f"{SNAPSHOT_PREFIX}{(numbers[-1] + 1) if numbers else 1}")
-
-
-def published_snapshot(spark: SparkSession, out: str) -> str | None:
-    """Folder of the newest published snapshot below ``out``, if any."""
-    for n in reversed(numbered_folders(spark, out, SNAPSHOT_PREFIX)):
-        folder = os.path.join(out, f"{SNAPSHOT_PREFIX}{n}")
-        if is_written(spark, os.path.join(folder, PUBLISHED)):
-            return folder
-    return None
+def _save_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, built and written first unless a stopped run of the
+    same snapshot left it complete."""
+    return spark.read.parquet(path) if is_written(spark, path) else _save(build(), path)
 
 
 def graded_claims(t: Tables, out: str | None = None, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
@@ -105,8 +92,7 @@ def graded_claims(t: Tables, out: str | None = None, threshold: float = CLUSTER_
     if out is not None:
         canonical = _save(canonical, os.path.join(out, "token_clusters"))
         canonical.orderBy("cluster", "token").write.mode("overwrite").parquet(os.path.join(out, "cluster_report"))
-    std = tokens.standardize(items, tokens.alias_table(canonical), "raw_text", "std_text")
-    items = items.join(std, "raw_text", "left")
+    items = tokens.with_standardized(items, tokens.alias_table(canonical))
     wl = watchlist.Watchlist.from_master(t.ingredient_master)
     g = grading.rule_grade(items, "std_text", wl)
     g = grading.with_grade_labels(g).withColumns(
@@ -181,52 +167,66 @@ def publish(t: Tables, out: str) -> DataFrame:
 
     Tables are written into a numbered snapshot folder that is marked
     published only at the end, so readers of the last published snapshot
-    never see a half-written reload. A run stopped part-way is resumed: the
-    rerun reuses the unpublished snapshot and keeps the tables it already
-    wrote completely.
+    never see a half-written reload. A run stopped part-way is resumed, keeping
+    the tables it already wrote completely, if the input files are still the
+    same; otherwise a new snapshot is begun. Categories carry on from the last
+    published snapshot, so their ids never change.
     """
     spark = t.spark
-    out = open_snapshot(spark, out)
+    before = published_snapshot(spark, out)
+    out = open_snapshot(spark, out, input_identity(t, PUBLISH_INPUTS))
+
+    def once(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return _save_once(spark, os.path.join(out, name), build)
+
+    def categories_of(stage: DataFrame) -> DataFrame:
+        known = t.food_category
+        if before is not None:
+            known = products.category_upsert(spark.read.parquet(os.path.join(before, "food_category")), known)
+        return products.category_upsert(known, stage.select(F.col("category_name").alias("name")))
+
+    def loaded(stage: DataFrame, categories: DataFrame) -> DataFrame:
+        placed = products.category_lookup(stage, categories, "category_name")
+        # Rows equal in every column are interchangeable, so this order is total.
+        order = [F.col("external_code").asc_nulls_last()]
+        order += [F.col(c).asc_nulls_first() for c in STAGE_COLUMNS if c != "external_code"]
+        return dense_ids(placed, order, "product_id").select(
+            "product_id",
+            "external_code",
+            "name",
+            "category_id",
+            "raw_materials",
+            "grade",
+            "warning_additive",
+            "calories",
+            "sugar",
+            "sodium",
+            F.lit(0).cast("short").alias("score"),
+            F.lit("").alias("summary"),
+            F.lit(None).cast("timestamp").alias("deleted_at"),
+        )
+
+    def linked(graded: DataFrame, product: DataFrame, ingredient: DataFrame) -> DataFrame:
+        mentions = mention_rows(graded, matching.Dictionary(t.ingredient_synonym, master))
+        keyed = product.filter(F.col("external_code").isNotNull())
+        keyed = keyed.select("product_id", F.col("external_code").alias("external_food_code"))
+        codes = ingredient.select(F.col("id").alias("ingredient_id"), F.col("code").alias("ingredient_code"))
+        return (
+            mentions.join(keyed, "external_food_code", "inner")
+            .join(codes, "ingredient_code", "inner")
+            .groupBy("product_id", "ingredient_id")
+            .agg(F.min("sequence").cast("int").alias("sequence"))
+        )
+
     master = t.ingredient_master
     cleaning.assert_unique_keys(master, "code")
-    ingredient = _save_once(
-        dense_ids(master, [F.col("code").asc()]).select("id", *master.columns), os.path.join(out, "ingredient")
-    )
-    graded = graded_claims(t, os.path.join(out, "grading"))
-    stage = product_stage(graded)
+    ingredient = once("ingredient", lambda: dense_ids(master, [F.col("code").asc()]).select("id", *master.columns))
+    graded = once("graded", lambda: graded_claims(t, os.path.join(out, "grading")))
+    stage = once("product_stage", lambda: product_stage(graded))
     cleaning.assert_unique_keys(stage, "external_code")
-    stage = _save_once(stage, os.path.join(out, "product_stage"))
-    categories = _save_once(
-        products.category_upsert(t.food_category, stage.select(F.col("category_name").alias("name"))),
-        os.path.join(out, "food_category"),
-    )
-    placed = products.category_lookup(stage, categories, "category_name")
-    order = [F.col("external_code").asc_nulls_last(), F.col("name").asc_nulls_first(), F.col("raw_materials").asc_nulls_first()]
-    product = dense_ids(placed, order, "product_id").select(
-        "product_id",
-        "external_code",
-        "name",
-        "category_id",
-        "raw_materials",
-        "grade",
-        "warning_additive",
-        "calories",
-        "sugar",
-        "sodium",
-        F.lit(0).cast("short").alias("score"),
-        F.lit("").alias("summary"),
-        F.lit(None).cast("timestamp").alias("deleted_at"),
-    )
-    product = _save_once(product, os.path.join(out, "product_loaded"))
-    mentions = mention_rows(graded, matching.Dictionary(t.ingredient_synonym, master))
-    keyed = product.filter(F.col("external_code").isNotNull()).select("product_id", F.col("external_code").alias("external_food_code"))
-    bridge = (
-        mentions.join(keyed, "external_food_code", "inner")
-        .join(ingredient.select(F.col("id").alias("ingredient_id"), F.col("code").alias("ingredient_code")), "ingredient_code", "inner")
-        .groupBy("product_id", "ingredient_id")
-        .agg(F.min("sequence").cast("int").alias("sequence"))
-    )
-    bridge = _save_once(bridge, os.path.join(out, "product_ingredient"))
+    categories = once("food_category", lambda: categories_of(stage))
+    product = once("product_loaded", lambda: loaded(stage, categories))
+    bridge = once("product_ingredient", lambda: linked(graded, product, ingredient))
     links = bridge.join(
         ingredient.select(F.col("id").alias("ingredient_id"), "code", "name", "risk_level", "ingredient_type"), "ingredient_id"
     )
@@ -237,17 +237,17 @@ def publish(t: Tables, out: str) -> DataFrame:
     )
     live = product.filter(F.col("deleted_at").isNull()).join(per_product, "product_id", "left")
     live = live.withColumn("mentions", F.coalesce("mentions", F.array().cast(per_product.schema["mentions"].dataType)))
-    stats = _save_once(scoring.product_stats(live), os.path.join(out, "product_stats"))
-    sat = _save_once(scoring.grade_saturation(stats), os.path.join(out, "saturation"))
+    stats = once("product_stats", lambda: scoring.product_stats(live))
+    sat = once("saturation", lambda: scoring.grade_saturation(stats))
     from labelaudit.plans.products import rescore
 
-    scored = _save_once(rescore(product, stats, sat).select(*PRODUCT.fieldNames()), os.path.join(out, "product"))
+    scored = once("product", lambda: rescore(product, stats, sat).select(*PRODUCT.fieldNames()))
     banded = scoring.with_saturation(stats, sat).withColumn("score", scoring.score_column())
     write_csv_folder(conflicts_of(banded), os.path.join(out, "conflicts"))
     scoring.band_edge_counts(banded).write.mode("overwrite").parquet(os.path.join(out, "band_edges"))
     explained(stats, sat).select("product_id", "reason", "names").write.mode("overwrite").parquet(os.path.join(out, "reasons"))
     log = scored.agg(F.count(F.lit(1)).alias("products"), F.count_if(F.col("deleted_at").isNull()).alias("live"))
-    log.write.mode("overwrite").parquet(os.path.join(out, PUBLISHED))
+    mark_published(log, out)
     return scored
 
 

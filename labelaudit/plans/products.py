@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from labelaudit.operators import cleaning, products, scoring
 from labelaudit.operators.ids import dense_ids
-from labelaudit.plans.scoring import explained, stats_of
+from labelaudit.plans.scoring import conflicts_of, explained, scored, stats_of
 from labelaudit.schemas import PRODUCT
 from labelaudit.session import output_dir, written
 from labelaudit.sources.csv import read_csv_folder, write_csv_folder
+from labelaudit.sources.snapshots import mark_published, publish_table
 from labelaudit.sources.tables import Tables
 
 
@@ -66,16 +67,19 @@ def surrogate_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def append_products(spark: SparkSession, root: str) -> DataFrame:
     """Newly staged products appended after the published maximum id, with
-    placeholder score and summary until the next rescoring."""
+    placeholder score and summary until the next rescoring.
+
+    The product table with the new rows is published as a new snapshot; rows whose
+    category is not in the category table yet have none there."""
     t = Tables(spark, root)
+    out = output_dir(spark, "append_products", root)
     proj = products.product_projection(t.food_nutrition).filter(F.col("external_code").isNotNull())
     incoming = products.longest_name_dedup(proj, "external_code", "name", "food_code")
-    cleaning.assert_unique_keys(incoming, "external_code")
     live = t.product_snapshot.filter(F.col("deleted_at").isNull()).select("external_code")
     new = incoming.join(live, "external_code", "left_anti")
     max_id = t.product_snapshot.agg(F.coalesce(F.max("product_id"), F.lit(0)).alias("m")).first()["m"]
     numbered = dense_ids(new, [F.col("external_code").asc()], "product_id", start=int(max_id) + 1)
-    out = numbered.select(
+    rows = numbered.select(
         "product_id",
         "external_code",
         "name",
@@ -86,9 +90,14 @@ def append_products(spark: SparkSession, root: str) -> DataFrame:
         F.lit(0).cast("short").alias("score"),
         F.lit("").alias("summary"),
     )
-    path = os.path.join(output_dir(spark, "append_products", root), "appended")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder, appended = publish_table(rows, t, ("food_nutrition", "product_snapshot", "food_category"), out, "appended")
+    cleaning.assert_unique_keys(appended, "external_code")
+    ids = t.food_category.groupBy(F.col("name").alias("category_name")).agg(F.min("id").alias("category_id"))
+    placed = appended.join(ids, "category_name", "left").drop("category_name")
+    table = t.product_snapshot.unionByName(placed, allowMissingColumns=True)
+    written(table, folder, "product")
+    mark_published(appended.agg(F.count(F.lit(1)).alias("appended")), folder)
+    return appended
 
 
 def rescore(product_table: DataFrame, stats: DataFrame, saturation: DataFrame) -> DataFrame:
@@ -111,24 +120,18 @@ def rescore(product_table: DataFrame, stats: DataFrame, saturation: DataFrame) -
 
 
 def score_update(spark: SparkSession, root: str) -> DataFrame:
-    """Rescore the published product table and write it as a new snapshot,
-    with the conflicts file and band-edge report beside it."""
+    """Rescore the published product table and publish it as a new snapshot, with
+    the conflicts file and band-edge report beside it."""
     t = Tables(spark, root)
-    out_root = output_dir(spark, "score_update", root)
-    stats_path = os.path.join(out_root, "stats")
-    stats_of(t).write.mode("overwrite").parquet(stats_path)
-    stats = spark.read.parquet(stats_path)
+    inputs = ("product_snapshot", "ingredient_synonym", "ingredient_master")
+    folder, stats = publish_table(stats_of(t), t, inputs, output_dir(spark, "score_update", root), "stats")
     sat = scoring.grade_saturation(stats)
-    table = rescore(t.product_snapshot, stats, sat)
-    snap = os.path.join(out_root, "product")
-    table.write.mode("overwrite").parquet(snap)
-    published = spark.read.parquet(snap)
-    banded = scoring.with_saturation(stats, sat).withColumn("score", scoring.score_column())
-    from labelaudit.plans.scoring import conflicts_of
-
-    write_csv_folder(conflicts_of(banded), os.path.join(out_root, "conflicts"))
-    scoring.band_edge_counts(banded).write.mode("overwrite").parquet(os.path.join(out_root, "band_edges"))
-    return published
+    product = written(rescore(t.product_snapshot, stats, sat), folder, "product")
+    banded = scored(stats, sat)
+    write_csv_folder(conflicts_of(banded), os.path.join(folder, "conflicts"))
+    written(scoring.band_edge_counts(banded), folder, "band_edges")
+    mark_published(product.agg(F.count(F.lit(1)).alias("products")), folder)
+    return product
 
 
 def export_blacklist_csv(spark: SparkSession, root: str) -> DataFrame:
