@@ -16,9 +16,12 @@ from labelaudit.functions.text import strip_ws
 # point), optional exponent.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Integer-repairable keys: optional sign, digits, optional fraction, optional
-# exponent. A bare leading point is not a key.
-KEY_DECIMAL = r"^([+-]?)([0-9]+)(\.([0-9]*))?([eE]([+-]?[0-9]+))?$"
+# A key without an exponent: sign, zeros in front, digits and a fraction. The minus
+# is captured only if the digits before the point are not all zero.
+PLAIN_KEY = r"^(?:(-)(?=0*[1-9])|[+-])?0*([0-9]+)(?:\.[0-9]*)?$"
+
+# A key with an exponent: digits before and after the point, and the exponent.
+EXPONENT_KEY = r"^[+-]?([0-9]+)(?:\.([0-9]*))?[eE]([+-]?[0-9]+)$"
 
 # An exponent beyond this is no key but damage: written out, it would fill the
 # executor's memory, so the text stays as it is. Plain digits have no limit.
@@ -47,20 +50,13 @@ def integer_key(col: Column) -> Column:
     gives ``12`` and ``-0.5`` gives ``0``. Non-numeric text is returned
     stripped; null, empty or blank text gives null.
     """
+    # Each step refers to the ones before it once or twice at most: the expression
+    # is repeated wherever a filter or join uses the key, and must stay small.
     v = strip_ws(col.cast("string"))
-    sign = F.regexp_extract(v, KEY_DECIMAL, 1)
-    int_part = F.regexp_extract(v, KEY_DECIMAL, 2)
-    frac = F.regexp_extract(v, KEY_DECIMAL, 4)
-    exp_txt = F.regexp_extract(v, KEY_DECIMAL, 6)
-    exp = F.when(exp_txt == "", F.lit(0)).otherwise(exp_txt.try_cast("int"))
-    digits = F.concat(int_part, frac)
-    point = F.length(int_part) + exp
-    padded = F.rpad(digits, F.greatest(point, F.length(digits)), "0")
-    whole = F.regexp_replace(F.substring(padded, F.lit(1), point), "^0+", "")
-    whole = F.when(point <= 0, F.lit("")).otherwise(whole)
-    magnitude = F.when(whole == "", F.lit("0")).otherwise(whole)
-    signed = F.when((sign == "-") & (magnitude != "0"), F.concat(F.lit("-"), magnitude)).otherwise(
-        magnitude
-    )
-    numeric = v.rlike(KEY_DECIMAL) & exp.isNotNull() & (exp <= MAX_EXPONENT)
-    return F.when(v == "", F.lit(None).cast("string")).when(numeric, signed).otherwise(v)
+    exponent = F.regexp_extract(v, EXPONENT_KEY, 3).try_cast("int")
+    digits = F.regexp_replace(v, EXPONENT_KEY, "$1$2")
+    point = F.length(F.regexp_extract(v, EXPONENT_KEY, 1)) + exponent
+    # rpad cuts the digits after the point or adds the zeros before it.
+    shifted = F.concat(F.regexp_extract(v, "^[+-]?", 0), F.lit("0"), F.rpad(digits, point, "0"))
+    decimal = F.when(exponent <= MAX_EXPONENT, shifted).otherwise(v)
+    return F.when(v != "", F.regexp_replace(decimal, PLAIN_KEY, "$1$2"))
