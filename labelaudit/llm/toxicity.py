@@ -3,7 +3,8 @@
 Only documents are labelled. Every sentence gets a probability from the words
 and word beginnings it holds (insults are inflected), and a document is toxic if any sentence is: its score
 is the noisy-or of its sentences. Only words that toxic documents hold far more
-often than chance would have it take part. Trained on document labels alone, the model
+often than chance would have it take part; sentences without any add nothing,
+so a text does not become toxic by its length. Trained on document labels alone, the model
 then tells which sentences give offence.
 """
 
@@ -34,7 +35,7 @@ BEGINNINGS = (4, 5, 6)
 #: Standard deviations by which a word's count in toxic documents must exceed
 #: its expected count.
 MIN_EXCESS = 5.0
-#: Where the constant of a sentence starts: sentences are harmless at first.
+#: The constant of a sentence with telling words: harmless at first.
 CALM = -10.0
 THRESHOLD = 0.3
 #: Of four parts of the labelled documents, the one kept out of training.
@@ -91,21 +92,23 @@ def _fit(sample: pa.Table) -> np.ndarray:
         for words in word_slices(chunk, NOT_ALPHANUMERIC):
             parts = sentences(words)
             owner = np.repeat(np.arange(len(parts.words)), np.diff(np.append(parts.words, len(words.hashes))))
-            for a, b, s, t in zip(words.bounds, words.bounds[1:], parts.bounds, parts.bounds[1:]):
+            for a, b, s in zip(words.bounds, words.bounds[1:], parts.bounds):
                 at, which = np.unique(parts.keys[:, a:b], return_inverse=True)
-                documents.append((at, which.reshape(len(parts.keys), -1), owner[a:b] - s, t - s))
+                documents.append((at, which.reshape(len(parts.keys), -1), owner[a:b] - s))
     telling = telling_words([d[0] for d in documents], labels)
-    for i, (at, which, owner, n) in enumerate(documents):
+    for i, (at, which, owner) in enumerate(documents):
         rank = np.where(telling[at], np.cumsum(telling[at]) - 1, -1)[which]
         kind, word = np.nonzero(rank >= 0)
-        documents[i] = at[telling[at]], rank[kind, word], owner[word], n
+        # Numbers the sentences that have telling words.
+        owner = np.unique(owner[word], return_inverse=True)[1]
+        documents[i] = at[telling[at]], rank[kind, word], owner
     model = Leader(WEIGHTS, rate=2.0, l1=0.05, l2=0.01)
     for _ in range(ROUNDS):
-        for (at, which, owner, n), label in zip(documents, labels):
+        for (at, which, owner), label in zip(documents, labels):
             if not len(at):
                 continue
             weights = model.weights(at)
-            p = sigmoid(CALM + np.bincount(owner, weights[which], n))
+            p = sigmoid(CALM + np.bincount(owner, weights[which]))
             toxic = -np.expm1(np.log1p(-p).sum())
             slope = p * ((1 - label) - label * (1 - toxic) / max(toxic, 1e-12))
             model.update(at, weights, np.bincount(which, slope[owner], len(at)))
@@ -127,7 +130,9 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, text_column: str = "tex
             for words in word_slices(batch.column(1), NOT_ALPHANUMERIC):
                 parts = sentences(words)
                 if len(parts.words):
-                    p = sigmoid(CALM + np.add.reduceat(weights[parts.keys].sum(axis=0), parts.words))
+                    held = weights[parts.keys]
+                    telling = np.logical_or.reduceat(held.any(axis=0), parts.words)
+                    p = np.where(telling, sigmoid(CALM + np.add.reduceat(held.sum(axis=0), parts.words)), 0.0)
                 else:
                     p = np.zeros(0)
                 calm = np.append(0.0, np.cumsum(np.log1p(-p)))

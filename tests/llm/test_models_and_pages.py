@@ -37,9 +37,10 @@ def test_toxic_sentences_are_located(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     weights = train_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic")))
     new = [(1, sentence() + "What a silly goose. " + sentence()), (2, sentence() * 50), (3, ""), (4, None)]
+    new.append((5, "".join(sentence() for _ in range(20000))))  # long, but clean
     rows = {r["doc_id"]: r for r in score_toxicity(spark.createDataFrame(new, "doc_id long, text string"), weights).collect()}
     assert rows[1]["offending"] == ["What a silly goose."] and rows[1]["score"] >= 0.3
-    assert all(rows[i]["score"] < 0.3 and rows[i]["offending"] == [] for i in (2, 3, 4))
+    assert all(rows[i]["score"] < 0.3 and rows[i]["offending"] == [] for i in (2, 3, 4, 5))
 
 
 def test_toxicity_of_the_sample(spark):
