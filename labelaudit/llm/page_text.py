@@ -36,12 +36,17 @@ BLOCKS = CONTAINERS | frozenset(
 LEFT_OUT = frozenset(
     "head nav header footer aside form button select template noscript iframe svg object dialog menu".split()
 )
-#: Words in a class or id that mark a container as no part of an article.
+#: Words that mark a container as no part of an article, where its class or id
+#: consists of nothing but them and ``FILLERS``: "cookie-banner" and
+#: "site-footer" do, "has-sidebar" and "social-security" do not.
 BOILERPLATE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies footer header menu modal nav navbar navigation newsletter notice popup promo related share sharing "
     "sidebar social sponsored subscribe".split()
 )
+FILLERS = frozenset("area box list posts site widget".split())
+#: Elements that no class or id hides.
+NEVER_HIDDEN = frozenset("html body main article".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -53,6 +58,11 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"\b(class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
+def names_boilerplate(name: str) -> bool:
+    words = set(re.findall(r"[^\W\d_]+", name.lower()))
+    return bool(words & BOILERPLATE) and words <= BOILERPLATE | FILLERS
+
+
 @dataclass
 class Container:
     path: str
@@ -122,13 +132,14 @@ def read_page(source: str) -> Page:
                 if tag == "body":  # a head left open ends here
                     leave(2 if len(stack) > 1 and stack[1].tag == "html" else 1)
                 names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(token["rest"])}
-                words = set(re.findall(r"[a-z]+", " ".join(names.values()).lower()))
                 kind = re.sub(r"[\d_-]+", "", names.get("class", "").lower())
                 above = stack[-1]
                 inner = Container(
                     f"{above.path}/{tag}" + "".join(f".{c}" for c in sorted(set(kind.split()))),
                     above.depth + 1,
-                    above.hidden or tag in LEFT_OUT or (tag not in ("html", "body") and bool(words & BOILERPLATE)),
+                    above.hidden
+                    or tag in LEFT_OUT
+                    or (tag not in NEVER_HIDDEN and any(map(names_boilerplate, " ".join(names.values()).split()))),
                     tag,
                     len(page.blocks),
                 )

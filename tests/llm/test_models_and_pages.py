@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from labelaudit.llm.neighbours import nearest_neighbours
-from labelaudit.llm.page_text import extract_text
+from labelaudit.llm.page_text import extract_text, main_text, read_page
 from labelaudit.llm.quality import document_quality, score_quality
 from labelaudit.llm.toxicity import document_toxicity, score_toxicity, train_toxicity
 from labelaudit.llm.training import WEIGHTS
@@ -89,6 +89,16 @@ def test_main_text_of_pages(spark):
     assert {r["page_id"]: r["text"] for r in found} == expected
 
 
+@pytest.mark.parametrize(
+    "opening",
+    ["<main class='content has-sidebar'>", "<article class='post no-comments'>", "<article class='related'>", "<div id='social-security'>"],
+)
+def test_names_that_only_mention_boilerplate_hide_nothing(opening):
+    # A made-up page.
+    page = f"<body>{opening}<h1>Head</h1><p>Text</p><div class='wide cookie-banner'>Accept</div><div id='site-footer'>Us</div>"
+    assert main_text(read_page(page), None) == "Head\nText"
+
+
 @pytest.mark.parametrize(
     ("url", "expected"),
     [
