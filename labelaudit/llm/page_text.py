@@ -3,8 +3,9 @@
 Pages of one host share a layout. Each page's containers are scored by the
 text they hold outside links and boilerplate, under a generalised path of tags
 and classes; the scores are added up per host in Spark, and the deepest path
-that still holds most of the host's text wins. Every page is then read again
-and gives the text of the container on its host's path.
+that still holds most of the host's text wins. Every page is then read again:
+the container on its host's path tells where the article is, and the page gives
+the text of the whole article around it.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ CONTAINERS = frozenset(
 BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote hr figcaption address th caption summary thead tfoot".split()
 )
+#: Elements whose own text, outside paragraphs and the like, may be anything.
+LOOSE = frozenset(["", *"html body main article section div center".split()])
 #: Elements that never belong to an article.
 LEFT_OUT = frozenset(
     "head nav header footer aside form button select template noscript iframe svg object dialog menu".split()
@@ -72,6 +75,7 @@ class Container:
     #: Places in the page's list of blocks where the container starts and ends.
     start: int
     end: int = -1
+    parent: Container | None = None
 
 
 @dataclass
@@ -81,6 +85,8 @@ class Page:
     blocks: list[str] = field(default_factory=list)
     #: Characters of each block outside links.
     plain: list[int] = field(default_factory=list)
+    #: How many of the blocks before each place are loose text or mostly links.
+    odd: list[int] = field(default_factory=lambda: [0])
     containers: list[Container] = field(default_factory=list)
 
 
@@ -91,6 +97,7 @@ def read_page(source: str) -> Page:
     stack = [root]
     parts: list[str] = []
     linked = [0, 0]  # open links, characters inside them
+    element = ""  # the one whose text is being read
 
     def flush() -> None:
         if parts:
@@ -98,6 +105,7 @@ def read_page(source: str) -> Page:
             if text and not stack[-1].hidden:
                 page.blocks.append(text)
                 page.plain.append(max(0, len(text) - linked[1]))
+                page.odd.append(page.odd[-1] + (element in LOOSE or 2 * linked[1] > len(text)))
             parts.clear()
         linked[1] = 0
 
@@ -128,6 +136,7 @@ def read_page(source: str) -> Page:
                     if stack[i].tag == tag:
                         leave(i)
                         break
+                element = stack[-1].tag
             elif tag in CONTAINERS or tag in LEFT_OUT:
                 if tag == "body":  # a head left open ends here
                     leave(2 if len(stack) > 1 and stack[1].tag == "html" else 1)
@@ -142,9 +151,12 @@ def read_page(source: str) -> Page:
                     or (tag not in NEVER_HIDDEN and any(map(names_boilerplate, " ".join(names.values()).split()))),
                     tag,
                     len(page.blocks),
+                    parent=above,
                 )
                 page.containers.append(inner)
                 stack.append(inner)
+            if not token["close"] and tag != "hr":
+                element = tag
     parts.append(source[at:])
     flush()
     leave(0)
@@ -165,9 +177,24 @@ def container_scores(page: Page) -> dict[str, tuple[int, int]]:
     return out
 
 
+def whole_article(page: Page, inside: Container) -> Container:
+    """The article that ``inside`` is a part of: at least the outermost article
+    element around it, or else the main element, and from there on every
+    container that adds only headings, paragraphs, lists, tables and the like."""
+    around = [inside]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    named = [c for tag in ("main", "article") for c in around if c.tag == tag]
+    found = named[-1] if named else inside
+    odd = lambda c: page.odd[c.end] - page.odd[c.start]
+    while found.parent and odd(found.parent) == odd(found):
+        found = found.parent
+    return found
+
+
 def main_text(page: Page, path: str | None) -> str:
-    """Text of the containers on ``path``, or, where the page has none, of the
-    page's own best one."""
+    """Text of the articles around the containers on ``path``, or, where the page
+    has none, around the page's own best one."""
     chosen = [c for c in page.containers if c.path == path and not c.hidden]
     if not chosen:
         scores = container_scores(page)
@@ -176,7 +203,11 @@ def main_text(page: Page, path: str | None) -> str:
         enough = MOST * max(s for _, s in scores.values())
         best = max((d, s, p) for p, (d, s) in scores.items() if s >= enough)[2]
         chosen = [c for c in page.containers if c.path == best and not c.hidden]
-    return "\n".join(b for c in chosen for b in page.blocks[c.start : c.end])
+    texts, end = [], 0
+    for c in sorted((whole_article(page, c) for c in chosen), key=lambda c: (c.start, -c.end)):
+        texts += page.blocks[max(c.start, end) : c.end]
+        end = max(end, c.end)
+    return "\n".join(texts)
 
 
 def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,6 +89,20 @@ def test_main_text_of_pages(spark):
     assert {r["page_id"]: r["text"] for r in found} == expected
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_nested_articles_are_whole(spark, tag):
+    # Made-up pages of one host; the last has most of its text beside the body.
+    page = (
+        "<body><div><a href='/'>Home</a></div><{0}><h1>Head</h1><p>Lead</p><div class='body'><p>Text" + " word" * 90 + "</p>"
+        "<ul><li>Item</li></ul></div><table><tr><td>Cell</td></tr></table></{0}><div>Imprint</div>"
+    ).replace("{0}", tag)
+    text = "Head\nLead\nText" + " word" * 90 + "\nItem\nCell"
+    swap = lambda s: s.replace(" word" * 90, " few").replace("Cell", "Cell" + " more" * 90)
+    rows = [(i, "http://a.b/", page) for i in range(9)] + [(9, "http://a.b/", swap(page))]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: text for i in range(9)} | {9: swap(text)}
+
+
 @pytest.mark.parametrize(
     "opening",
     ["<main class='content has-sidebar'>", "<article class='post no-comments'>", "<article class='related'>", "<div id='social-security'>"],
