@@ -15,6 +15,7 @@ link is confirmed on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,42 +29,57 @@ from labelaudit.llm.words import mix, shingle_slices
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 85
-#: Signatures in each of the two collections, and MinHash values in a signature.
-#: Two sets of similarity 0.85 share a key with probability 0.997, sets of
-#: similarity 0.3 with probability 0.0007.
-COLLECTION_SIZE = 11
-SIGNATURE_HASHES = 5
+#: Probability with which two sets that are just similar enough share a key.
+MIN_RECALL = 0.9965
+#: Signatures that each of the two collections has at most, where this allows
+#: that recall.
+MAX_COLLECTION_SIZE = 13
 #: Shingles that one block of a family holds, about 16 MB.
 BLOCK_SHINGLES = 2_000_000
 
-_SEEDS = mix(np.arange(1, 2 * 2 * COLLECTION_SIZE * SIGNATURE_HASHES + 1, dtype=np.uint64))
 
+def signature_plan(min_percent: int) -> tuple[int, int]:
+    """Signatures in a collection and MinHash values in a signature. The more
+    values, the fewer unlike sets share a key: 11 and 5 for a similarity of 0.85,
+    where sets of similarity 0.3 share one with probability 0.0007; 13 and 4 for
+    0.80, where they do with probability 0.01."""
 
-def _signatures(sets) -> np.ndarray:
+    def size(hashes: int) -> int:
+        missed = 1 - (min_percent / 100) ** hashes
+        return math.ceil(math.log(1 - math.sqrt(MIN_RECALL)) / math.log(missed)) if missed else 1
+
+    hashes = 1
+    while hashes < 5 and size(hashes + 1) <= MAX_COLLECTION_SIZE:
+        hashes += 1
+    return size(hashes), hashes
+
+
+def _signatures(sets, size: int, hashes: int) -> np.ndarray:
     """Both collections' signatures, one row per signature."""
-    out = np.zeros((2 * COLLECTION_SIZE, len(sets)), dtype=np.uint64)
-    for i in range(len(_SEEDS) // 2):
-        hashed = (sets.values ^ _SEEDS[2 * i]) * (_SEEDS[2 * i + 1] | np.uint64(1))
-        row = i // SIGNATURE_HASHES
+    seeds = mix(np.arange(1, 2 * 2 * size * hashes + 1, dtype=np.uint64))
+    out = np.zeros((2 * size, len(sets)), dtype=np.uint64)
+    for i in range(len(seeds) // 2):
+        hashed = (sets.values ^ seeds[2 * i]) * (seeds[2 * i + 1] | np.uint64(1))
+        row = i // hashes
         out[row] = mix(out[row] + sets.reduce(np.minimum, hashed) + np.uint64(row))
     return out
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], size: int, hashes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for sets in shingle_slices(batch.column(1), SHINGLE_WORDS):
-            signatures = _signatures(sets)
-            keys = mix(signatures[:COLLECTION_SIZE, None, :] + np.uint64(3) * signatures[None, COLLECTION_SIZE:, :])
-            keys = keys.reshape(COLLECTION_SIZE**2, len(sets)).T
+            signatures = _signatures(sets, size, hashes)
+            keys = mix(signatures[:size, None, :] + np.uint64(3) * signatures[None, size:, :])
+            keys = keys.reshape(size**2, len(sets)).T
             # Keys at the same place only may meet: the place is part of the key.
-            keys = mix(keys + np.arange(COLLECTION_SIZE**2, dtype=np.uint64))
+            keys = mix(keys + np.arange(size**2, dtype=np.uint64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(sets.first_row, len(sets)),
                     pa.array(np.diff(sets.bounds)),
                     *_set_ids(sets),
                     pa.ListArray.from_arrays(
-                        pa.array(np.arange(len(sets) + 1, dtype=np.int32) * COLLECTION_SIZE**2),
+                        pa.array(np.arange(len(sets) + 1, dtype=np.int32) * size**2),
                         pa.array(np.ascontiguousarray(keys).reshape(-1).view(np.int64)),
                     ),
                 ],
@@ -78,7 +94,12 @@ def _set_ids(sets) -> list[pa.Array]:
     ]
 
 
-def similar_links(bounds: np.ndarray, values: np.ndarray, block: np.ndarray | None = None) -> np.ndarray:
+def similar_links(
+    bounds: np.ndarray,
+    values: np.ndarray,
+    block: np.ndarray | None = None,
+    min_percent: int = MIN_SIMILARITY_PERCENT,
+) -> np.ndarray:
     """For each set the smallest index it is linked with through sets that are
     similar enough; ``block`` (0 or 1 per set) limits comparison to sets of
     different blocks. Sets already joined are not compared again."""
@@ -90,7 +111,7 @@ def similar_links(bounds: np.ndarray, values: np.ndarray, block: np.ndarray | No
     for i in range(n - 1):
         later = np.arange(i + 1, n)
         fits = (root[later] != root[i]) & (
-            100 * np.minimum(sizes[later], sizes[i]) >= MIN_SIMILARITY_PERCENT * np.maximum(sizes[later], sizes[i])
+            100 * np.minimum(sizes[later], sizes[i]) >= min_percent * np.maximum(sizes[later], sizes[i])
         )
         if block is not None:
             fits &= block[later] != block[i]
@@ -109,14 +130,14 @@ def similar_links(bounds: np.ndarray, values: np.ndarray, block: np.ndarray | No
             hits = own[ids[place]]
         shared = np.add.reduceat(hits, starts, dtype=np.int64)
         own[mine] = False
-        linked = later[100 * shared >= MIN_SIMILARITY_PERCENT * (sizes[later] + sizes[i] - shared)]
+        linked = later[100 * shared >= min_percent * (sizes[later] + sizes[i] - shared)]
         if len(linked):
             joined = np.unique(np.append(root[linked], root[i]))
             root[np.isin(root, joined)] = joined[0]
     return root
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
     """Links inside each run of rows with the same (family, left, right)."""
     held: list[pa.Table] = []
     key = None
@@ -139,7 +160,7 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes = nodes[keep]
         left, last = key[1], key[2]
         block = None if left == last else (rows["block"].to_numpy()[keep] == last).astype(np.int8)
-        root = similar_links(bounds, values, block)
+        root = similar_links(bounds, values, block, min_percent)
         other = np.flatnonzero(root != np.arange(len(root)))
         return pa.RecordBatch.from_arrays([pa.array(nodes[other]), pa.array(nodes[root[other]])], names=["a", "b"])
 
@@ -159,20 +180,29 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(pa.concat_tables(held))
 
 
-def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    min_percent: int = MIN_SIMILARITY_PERCENT,
+) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links of similarity
-    0.85 or more, ``kept`` marks the row that carries it. Null, empty and blank
+    ``min_percent`` % or more, ``kept`` marks the row that carries it. Null, empty and blank
     texts have no shingles and are linked with nothing; texts under five words
     have one shingle. Rows repeating an id are judged by their own text; rows
     without an id get the component of their text class, null if it has no id.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "near_duplicates")
+    size, hashes = signature_plan(min_percent)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     described = saved(
-        texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_1 long, set_2 long, keys array<long>"),
+        texts.mapInArrow(
+            lambda batches: _describe(batches, size, hashes),
+            "doc_id long, n_shingles long, set_1 long, set_2 long, keys array<long>",
+        ),
         folder,
         "described",
     )
@@ -215,7 +245,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         .repartition("family", "left", "right")
         .sortWithinPartitions("family", "left", "right")
     )
-    links = compared.mapInArrow(_confirm, "a long, b long")
+    links = compared.mapInArrow(lambda batches: _confirm(batches, min_percent), "a long, b long")
     components = connected_components(links, folder + "/links")
     named = saved(
         classes.join(components, "node", "left").select(
@@ -232,4 +262,5 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate texts over the whole ``documents`` table."""
-    return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return near_duplicate_groups(docs, min_percent=MIN_SIMILARITY_PERCENT)

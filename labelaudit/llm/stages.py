@@ -23,6 +23,8 @@ from labelaudit.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 
 #: Documents scoring below this for quality go.
 MIN_QUALITY = 0.5
+#: Documents linked by this similarity or more are near duplicates.
+SIMILAR_PERCENT = 80
 
 NUMBER = "_row_number"
 
@@ -70,7 +72,7 @@ def keep_one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates keep one document."""
-    return _keep(docs, near_duplicate_groups(_texts(docs)), F.col("kept"))
+    return _keep(docs, near_duplicate_groups(_texts(docs), min_percent=SIMILAR_PERCENT), F.col("kept"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ from labelaudit.llm.exact_duplicates import DigestIndex
 from labelaudit.llm.licenses import license_templates, scan_licenses
 from labelaudit.llm.near_duplicates import near_duplicate_groups, similar_links
 from labelaudit.llm.packing import pack_documents, plan_sequences
+from labelaudit.llm.stages import keep_one_of_similar
 from labelaudit.llm.words import WHITE_SPACE, word_slices
 
 SCHEMA = "doc_id long, text string, row string, score string, digest string"
@@ -89,6 +90,22 @@ def test_near_duplicates_equal_brute_force(docs, rows, monkeypatch, block_shingl
     assert sorted(map(tuple, found)) == expected
 
 
+def test_the_pipeline_step_drops_texts_of_similarity_over_80_percent(spark):
+    texts = []
+    for i in range(30):
+        words = [f"t{i}w{j}" for j in range(300)]
+        texts.append(" ".join(words))
+        for at in range(20, 260, 40):  # six words: 266 of 326 shingles are shared
+            words[at] = "new"
+        texts.append(" ".join(words))
+    folder = tempfile.mkdtemp(prefix="similar-") + "/docs"
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    kept = [r["doc_id"] // 2 for r in keep_one_of_similar(spark, docs, folder).collect()]
+    assert sorted(kept) == list(range(30))
+    assert near_duplicate_groups(docs).where("kept").count() == 60
+
+
 def test_blocks_of_a_family_find_the_same_links():
     sets = [np.unique(np.random.default_rng(i % 3).integers(0, 900, 200 + i)).astype(np.uint64) for i in range(9)]
     bounds = np.append(0, np.cumsum([len(s) for s in sets]))
