@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from labelaudit.operators import cleaning
 from labelaudit.schemas import NUTRIENTS
-from labelaudit.session import is_folder, numbered_folders, output_dir, written
+from labelaudit.session import is_folder, is_written, numbered_folders, output_dir, written
 from labelaudit.sources import pages
 from labelaudit.sources.tables import Tables, table_path
 
@@ -121,20 +121,23 @@ def load_materials_pages(landed: DataFrame, folder: str, resume: bool = False) -
     """Append the records of landed JSON pages to the materials table below
     ``folder``; returns the rows appended.
 
-    The ranges still without a good page are kept as the resume list. With
-    ``resume`` only pages of the ranges on that list are loaded, so pages fetched
-    after a stop are added without repeating those already there.
+    The ranges appended are recorded, those still without a good page are kept as
+    the resume list. With ``resume`` the pages of every range not yet appended are
+    loaded, so pages fetched after a stop are added without repeating those
+    already there, also where the registry has grown since. A last range whose
+    end has moved is a new range.
     """
     spark = landed.sparkSession
     landed = landed.filter(F.col("source") == pages.JSON_SOURCE)
     lists = os.path.join(folder, "resume")
     runs = numbered_folders(spark, lists, "run=")
+    done = os.path.join(folder, "appended_ranges")
     batch = landed
-    if resume and runs:
-        batch = pages.in_ranges(landed, spark.read.parquet(os.path.join(lists, f"run={runs[-1]}")))
-    rows = pages.materials_records(pages.parse_pages(batch)).select("page_id", "row_pos", *MATERIAL_FIELDS)
-    appended = append_batch(rows, folder)
-    # Written last: a run stopped before this leaves the earlier list in force.
+    if resume and is_written(spark, done):
+        batch = pages.outside_ranges(landed, spark.read.parquet(done))
+    parsed = pages.parse_pages(batch)
+    appended = append_batch(pages.materials_records(parsed).select("page_id", "row_pos", *MATERIAL_FIELDS), folder)
+    parsed.filter(F.col("status") == "ok").select(*pages.RANGE).distinct().write.mode("append").parquet(done)
     written(pages.page_gaps(pages.parse_pages(landed)), lists, f"run={runs[-1] + 1 if runs else 1}")
     return appended
 

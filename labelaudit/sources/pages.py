@@ -224,12 +224,25 @@ def page_gaps(parsed: DataFrame, page_sizes: dict[str, int] = PAGE_SIZES) -> Dat
     )
 
 
-def in_ranges(landed: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Landed pages of exactly the record ranges listed (as by ``page_gaps``)."""
+#: Columns that name a record range.
+RANGE = ("source", "requested_category", "start_idx", "end_idx")
+
+
+def _same_range(landed: DataFrame, ranges: DataFrame) -> Column:
     cond = F.lit(True)
-    for c in ("source", "requested_category", "start_idx", "end_idx"):
+    for c in RANGE:
         cond = cond & landed[c].eqNullSafe(ranges[c])
-    return landed.join(ranges, cond, "left_semi")
+    return cond
+
+
+def in_ranges(landed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Landed pages of exactly the record ranges listed (as by ``page_gaps``)."""
+    return landed.join(ranges, _same_range(landed, ranges), "left_semi")
+
+
+def outside_ranges(landed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Landed pages of all other record ranges than those listed."""
+    return landed.join(ranges, _same_range(landed, ranges), "left_anti")
 
 
 def latest_valid_pages(parsed: DataFrame, keys: list[str], statuses: tuple[str, ...]) -> DataFrame:

@@ -125,3 +125,16 @@ def test_collection_resumes_from_its_gaps(spark, late_payload):
     assert table.count() == table.distinct().count() == 2 + late
     again = collection.load_materials_pages(landed(spark, [first, *rest]), folder, resume=True)
     assert again.count() == 0
+
+
+@pytest.mark.parametrize("first_payload", ["503", GOOD_JSON])
+def test_resuming_loads_ranges_unknown_at_the_stop(spark, first_payload):
+    # The first run saw no valid page, or a registry that has grown since.
+    before = [(pages.JSON_SOURCE, None, 1, 100, first_payload)]
+    grown = GOOD_JSON.replace("250", "400")
+    after = [*before, *((pages.JSON_SOURCE, None, i, i + 99, grown) for i in (1, 101, 201, 301))]
+    folder = tempfile.mkdtemp(prefix="materials-")
+    first = collection.load_materials_pages(landed(spark, before), folder).count()
+    resumed = collection.load_materials_pages(landed(spark, after), folder, resume=True).count()
+    assert (first, resumed) == ((0, 8) if first_payload == "503" else (2, 6))
+    assert collection.load_materials_pages(landed(spark, after), folder, resume=True).count() == 0
