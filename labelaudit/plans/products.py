@@ -1,5 +1,5 @@
 """Product-table jobs: projection, keyed deduplication, categories, identity
-ids, appends, rescoring and the blacklist export."""
+ids, rescoring and the blacklist export."""
 
 from __future__ import annotations
 
@@ -65,41 +65,6 @@ def surrogate_ids(spark: SparkSession, root: str) -> DataFrame:
     return ing.unionByName(prod)
 
 
-def append_products(spark: SparkSession, root: str) -> DataFrame:
-    """Newly staged products appended after the published maximum id, with
-    placeholder score and summary until the next rescoring.
-
-    The product table with the new rows is published as a new snapshot; rows whose
-    category is not in the category table yet have none there."""
-    t = Tables(spark, root)
-    out = output_dir(spark, "append_products", root)
-    proj = products.product_projection(t.food_nutrition).filter(F.col("external_code").isNotNull())
-    incoming = products.longest_name_dedup(proj, "external_code", "name", "food_code")
-    live = t.product_snapshot.filter(F.col("deleted_at").isNull()).select("external_code")
-    new = incoming.join(live, "external_code", "left_anti")
-    max_id = t.product_snapshot.agg(F.coalesce(F.max("product_id"), F.lit(0)).alias("m")).first()["m"]
-    numbered = dense_ids(new, [F.col("external_code").asc()], "product_id", start=int(max_id) + 1)
-    rows = numbered.select(
-        "product_id",
-        "external_code",
-        "name",
-        "category_name",
-        "calories",
-        "sugar",
-        "sodium",
-        F.lit(0).cast("short").alias("score"),
-        F.lit("").alias("summary"),
-    )
-    folder, appended = publish_table(rows, t, ("food_nutrition", "product_snapshot", "food_category"), out, "appended")
-    cleaning.assert_unique_keys(appended, "external_code")
-    ids = t.food_category.groupBy(F.col("name").alias("category_name")).agg(F.min("id").alias("category_id"))
-    placed = appended.join(ids, "category_name", "left").drop("category_name")
-    table = t.product_snapshot.unionByName(placed, allowMissingColumns=True)
-    written(table, folder, "product")
-    mark_published(appended.agg(F.count(F.lit(1)).alias("appended")), folder)
-    return appended
-
-
 def rescore(product_table: DataFrame, stats: DataFrame, saturation: DataFrame) -> DataFrame:
     """Product table with live rows rescored; everything else unchanged."""
     ex = explained(stats, saturation)

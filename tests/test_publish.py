@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelaudit.operators import scoring
-from labelaudit.plans import jobs, products
+from labelaudit.plans import appends, jobs, products
 from labelaudit.session import output_dir
 from labelaudit.sources.snapshots import published_snapshot
 from labelaudit.sources.tables import Tables, read_table
@@ -78,7 +78,7 @@ def test_publish_resumes_and_keeps_ids(spark, monkeypatch):
 
 def test_rescoring_and_appending_publish_the_product_table(spark):
     before = read_table(spark, _small(), "product_snapshot").count()
-    for job, added in ((products.score_update, False), (products.append_products, True)):
+    for job, added in ((products.score_update, False), (appends.append_products, True)):
         folder = output_dir(spark, job.__name__, _small())
         first = job(spark, _small()).toPandas()
         earlier = published_snapshot(spark, folder)

@@ -9,12 +9,12 @@ import os
 import duckdb
 import pytest
 
-from labelaudit.plans import collection, grading, jobs, mentions, products, registry, scoring, vocabulary
+from labelaudit.plans import appends, collection, grading, jobs, mentions, products, registry, scoring, vocabulary
 from labelaudit.plans.reference import reference_sql
 
 from table_checks import data_root, row_multiset
 
-MODULES = (collection, grading, jobs, mentions, products, registry, scoring, vocabulary)
+MODULES = (appends, collection, grading, jobs, mentions, products, registry, scoring, vocabulary)
 SQL = reference_sql()
 
 
