@@ -22,6 +22,9 @@ DataFrame operations:
 
 The approximate variant takes candidate edges from random-hyperplane LSH
 bands instead of the blocked join, comparing only tokens that share a band.
+
+Vectors may also be sparse maps of named features (``operators.sparse``), whose
+candidate edges come from an inverted index.
 """
 
 from __future__ import annotations
@@ -32,7 +35,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
+from labelaudit.operators import sparse
 from labelaudit.session import ensure_checkpoint_dir
 
 PAIR_SCHEMA = "token_a string, token_b string, similarity double"
@@ -54,6 +59,10 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
+def vector_sum(a: Column, b: Column) -> Column:
+    return F.zip_with(a, b, lambda x, y: x + y)
+
+
 def _block_pairs(min_sim: float, strict: bool):
     def compute(pdf: pd.DataFrame) -> pd.DataFrame:
         bi = int(pdf["_bi"].iloc[0])
@@ -150,9 +159,11 @@ def verified_pairs(unit: DataFrame, candidates: DataFrame) -> DataFrame:
     return j.select("token_a", "token_b", dot(F.col("va"), F.col("vb")).alias("similarity"))
 
 
-def average_linkage(unit: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
+def average_linkage(unit: DataFrame, edges: DataFrame, threshold: float, product=dot, add=vector_sum) -> DataFrame:
     """(token, cluster) by average-linkage merging below ``threshold``.
 
+    ``product`` and ``add`` are the inner product and the sum of two vectors.
+
     ``edges`` are candidate token pairs (token_a < token_b) that contain
     every pair closer than the threshold. Clusters are named by their
     smallest member token.
@@ -166,7 +177,7 @@ def average_linkage(unit: DataFrame, edges: DataFrame, threshold: float) -> Data
     while True:
         ca = clusters.select(F.col("cluster").alias("a"), F.col("n").alias("na"), F.col("s").alias("sa"))
         cb = clusters.select(F.col("cluster").alias("b"), F.col("n").alias("nb"), F.col("s").alias("sb"))
-        d = 1.0 - dot(F.col("sa"), F.col("sb")) / (F.col("na") * F.col("nb"))
+        d = 1.0 - product(F.col("sa"), F.col("sb")) / (F.col("na") * F.col("nb"))
         live = e.join(ca, "a").join(cb, "b").select("a", "b", d.alias("d")).filter(F.col("d") < threshold)
         live = live.checkpoint()
         if live.isEmpty():
@@ -187,7 +198,7 @@ def average_linkage(unit: DataFrame, edges: DataFrame, threshold: float) -> Data
             .select(
                 F.col("new").alias("cluster"),
                 (F.col("n1") + F.col("n2")).alias("n"),
-                F.zip_with("s1", "s2", lambda x, y: x + y).alias("s"),
+                add(F.col("s1"), F.col("s2")).alias("s"),
             )
         )
         touched = mapping.select(F.col("old").alias("cluster")).unionByName(mapping.select(F.col("new").alias("cluster")))
@@ -216,14 +227,18 @@ def cluster_tokens(vectors: DataFrame, threshold: float, approximate: bool = Fal
     """(token, cluster) for every token of ``vectors``; tokens without a
     usable vector stay alone."""
     ensure_checkpoint_dir(vectors.sparkSession)
-    unit = unit_vectors(vectors).checkpoint()
-    if approximate:
-        edges = lsh_candidate_pairs(unit)
+    # A hair below the limit, so rounding cannot lose a boundary pair; the merge
+    # rounds apply the strict threshold to exact cluster distances.
+    least = 1.0 - threshold - 1e-9
+    if isinstance(vectors.schema["vector"].dataType, MapType):
+        if approximate:
+            raise ValueError("sparse vectors are compared exactly")
+        unit = sparse.unit_vectors(vectors).checkpoint()
+        members = average_linkage(unit, sparse.similar_pairs(unit, least), threshold, sparse.dot, sparse.vector_sum)
     else:
-        # A hair below the limit, so rounding cannot lose a boundary pair; the
-        # merge rounds apply the strict threshold to exact cluster distances.
-        edges = exact_similar_pairs(unit, 1.0 - threshold - 1e-9)
-    members = average_linkage(unit, edges.select("token_a", "token_b"), threshold)
+        unit = unit_vectors(vectors).checkpoint()
+        edges = lsh_candidate_pairs(unit) if approximate else exact_similar_pairs(unit, least)
+        members = average_linkage(unit, edges.select("token_a", "token_b"), threshold)
     every = vectors.select("token").distinct()
     return every.join(members, "token", "left").select("token", F.coalesce("cluster", "token").alias("cluster"))
 

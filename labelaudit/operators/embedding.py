@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labelaudit.functions import remove_ws
+from labelaudit.operators import sparse
+
 Encoder = Callable[[list[str]], np.ndarray]
 
 
@@ -60,3 +63,23 @@ def embed_tokens(tokens: DataFrame, make_encoder: Callable[[], Encoder] = NgramH
     norm = F.sqrt(F.aggregate("_raw", F.lit(0.0), lambda acc, x: acc + x * x))
     unit = F.when(norm > 0, F.transform("_raw", lambda x: (x / norm).cast("float")))
     return raw.select("token", unit.alias("vector"))
+
+
+def character_pairs(tokens: DataFrame, token_col: str = "token") -> DataFrame:
+    """(token, vector) with the counts of each distinct token's neighbouring
+    characters, scaled to unit length, as a map from pair to weight.
+
+    White space does not count; ``^`` stands before the token and ``$`` behind it.
+    Spellings that differ only in white space get equal vectors.
+    """
+    marked = F.concat(F.lit("^"), remove_ws(F.col("token")), F.lit("$"))
+    pairs = F.transform(F.sequence(F.lit(1), F.length(marked) - 1), lambda i: F.substring(marked, i, 2))
+    distinct = tokens.select(F.col(token_col).alias("token")).filter(F.col("token").isNotNull()).distinct()
+    counted = (
+        distinct.select("token", F.explode(pairs).alias("pair"))
+        .groupBy("token", "pair")
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .groupBy("token")
+        .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("pair", "weight")))).alias("vector"))
+    )
+    return sparse.unit_vectors(counted).withColumnRenamed("v", "vector")

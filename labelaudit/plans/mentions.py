@@ -1,5 +1,5 @@
-"""Ingredient mention jobs: dictionary spans, label-order mentions, allergens
-and the product–ingredient bridge.
+"""Ingredient mention jobs: dictionary spans, label-order mentions, allergens,
+the product–ingredient bridge and reformulations.
 
 Mentions depend only on the text. Every nutrition item of a report carries
 the same rolled-up text, so bridge jobs match each report once and carry the
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelaudit.functions import normalize_key
+from labelaudit.functions import normalize_key, plain_double, strip_ws
 from labelaudit.operators import matching
+from labelaudit.operators.changes import with_previous
 from labelaudit.operators.materials import latest_material_rows, materials_rollup
 from labelaudit.operators.cleaning import normalize_report_keys
 from labelaudit.session import output_dir, written
@@ -129,3 +130,34 @@ def bridge_drop_counts(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.col("products") * F.col("m_known")).alias("kept"),
     )
     return agg.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in agg.columns])
+
+
+def reformulation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Filings whose watch-list ingredients differ from the same report's previous
+    filing, with the codes that came and went.
+
+    Filings without text tell nothing and are passed over. They are ordered by change
+    date, ordinal and text; a date that is not eight digits counts as unknown and
+    comes first. A recipe that returns is a change again.
+    """
+    t = Tables(spark, root)
+    folder = output_dir(spark, "reformulation_report", root)
+    date = strip_ws(F.col("changed_on"))
+    filings = normalize_report_keys(t.raw_materials).filter(strip_ws(F.col("raw_text")) != "")
+    # Exactly repeated filings change nothing; they are dropped before the shuffle.
+    filings = filings.select(
+        "report_no",
+        F.when(date.rlike("^[0-9]{8}$"), date).cast("int").alias("changed_on"),
+        plain_double(F.col("ordinal")).alias("ordinal"),
+        "raw_text",
+    ).distinct()
+    texts = dictionary(t).spans(filings.select("raw_text").distinct(), "raw_text")
+    codes = F.array_sort(F.array_distinct(F.transform("spans", lambda s: s["code"])))
+    coded = filings.join(texts.select("raw_text", codes.alias("codes")), "raw_text")
+    compared = with_previous(coded, "report_no", ("changed_on", "ordinal", "raw_text"), "codes", folder)
+    return compared.filter(F.col("codes") != F.col("previous")).select(
+        "report_no",
+        "changed_on",
+        F.array_except("codes", "previous").alias("added"),
+        F.array_except("previous", "codes").alias("removed"),
+    )

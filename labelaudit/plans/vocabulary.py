@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelaudit.operators import clustering, embedding, tokens
-from labelaudit.session import output_dir
+from labelaudit.operators import claims, clustering, embedding, tokens
+from labelaudit.plans.registry import joined_items
+from labelaudit.session import output_dir, written
 from labelaudit.sources.tables import Tables
 
 # Cosine-distance threshold below which clusters merge.
@@ -90,3 +91,22 @@ def near_duplicate_token_pairs(spark: SparkSession, root: str) -> DataFrame:
     cands = clustering.lsh_candidate_pairs(unit)
     pairs = clustering.verified_pairs(unit, cands)
     return pairs.filter(F.col("similarity") >= NEAR_DUPLICATE_SIMILARITY)
+
+
+def rebuild_token_clusters(spark: SparkSession, root: str, embed=embedding.character_pairs) -> DataFrame:
+    """Vocabulary of all claim-making items, clustered from fresh embeddings: each
+    token with its occurrences, its cluster and the cluster's canonical name.
+
+    ``embed`` turns a frame of tokens into (token, vector), with arrays of numbers or
+    maps from features to weights; ``embedding.embed_tokens`` takes any sentence
+    encoder. The embeddings are written, and the clusters are made from what was
+    written and reported in order beside them.
+    """
+    t = Tables(spark, root)
+    folder = output_dir(spark, "rebuild_token_clusters", root)
+    items = joined_items(t, claims.claim_filter(t.food_nutrition))
+    counts = written(tokens.token_frequencies(items), folder, "frequencies")
+    vectors = written(embed(counts.select("token")), folder, "embeddings")
+    clusters = clustering.cluster_tokens(vectors, CLUSTER_THRESHOLD)
+    named = tokens.canonical_names(clusters, counts).join(counts, "token")
+    return written(named.select("token", "n", "cluster", "canonical").orderBy("cluster", "token"), folder, "clusters")
