@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from labelaudit.operators import cleaning
 from labelaudit.schemas import NUTRIENTS
-from labelaudit.session import is_folder, is_written, numbered_folders, output_dir, written
+from labelaudit.session import is_folder, output_dir, written
 from labelaudit.sources import pages
+from labelaudit.sources.batches import add_table, begin_batch, commit, read_batches
 from labelaudit.sources.tables import Tables, table_path
 
 log = logging.getLogger(__name__)
@@ -119,26 +120,24 @@ def ingest_nutrition_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def load_materials_pages(landed: DataFrame, folder: str, resume: bool = False) -> DataFrame:
     """Append the records of landed JSON pages to the materials table below
-    ``folder``; returns the rows appended.
-
-    The ranges appended are recorded, those still without a good page are kept as
-    the resume list. With ``resume`` the pages of every range not yet appended are
-    loaded, so pages fetched after a stop are added without repeating those
-    already there, also where the registry has grown since. A last range whose
-    end has moved is a new range.
+    ``folder``, a table of batches; returns the rows appended.
+
+    A batch holds the records, the ranges they came from and the resume list of those
+    still without a good page, so a run stopped at any moment has loaded all of it or
+    nothing. With ``resume`` the pages of every range not yet appended are loaded, so
+    pages fetched after a stop are added without repeating those already there, also
+    where the registry has grown since. A last range whose end has moved is a new
+    range.
     """
     spark = landed.sparkSession
     landed = landed.filter(F.col("source") == pages.JSON_SOURCE)
-    lists = os.path.join(folder, "resume")
-    runs = numbered_folders(spark, lists, "run=")
-    done = os.path.join(folder, "appended_ranges")
-    batch = landed
-    if resume and is_written(spark, done):
-        batch = pages.outside_ranges(landed, spark.read.parquet(done))
-    parsed = pages.parse_pages(batch)
-    appended = append_batch(pages.materials_records(parsed).select("page_id", "row_pos", *MATERIAL_FIELDS), folder)
-    parsed.filter(F.col("status") == "ok").select(*pages.RANGE).distinct().write.mode("append").parquet(done)
-    written(pages.page_gaps(pages.parse_pages(landed)), lists, f"run={runs[-1] + 1 if runs else 1}")
+    done = read_batches(spark, folder, "ranges") if resume else None
+    parsed = pages.parse_pages(landed if done is None else pages.outside_ranges(landed, done))
+    batch = begin_batch(spark, folder)
+    appended = add_table(batch, "records", pages.materials_records(parsed).select("page_id", "row_pos", *MATERIAL_FIELDS))
+    add_table(batch, "ranges", parsed.filter(F.col("status") == "ok").select(*pages.RANGE).distinct())
+    add_table(batch, "resume", pages.page_gaps(pages.parse_pages(landed)))
+    commit(spark, batch)
     return appended
 
 

@@ -11,6 +11,8 @@ from labelaudit.functions import normalize_key
 from labelaudit.operators import cleaning, materials
 from labelaudit.operators.products import additive_flag as additive_expr
 from labelaudit.schemas import MATERIALS_COLUMNS, NUTRIENTS, NUTRITION_TEXT_COLUMNS
+from labelaudit.session import written
+from labelaudit.sources.csv import compare_copies, scan_registry_csv
 from labelaudit.sources.tables import Tables
 
 
@@ -114,3 +116,21 @@ __all__ = [
     "repair_numeric_keys",
     "text_backfill_join",
 ]
+
+
+def reload_materials(materials: DataFrame, extract: str, folder: str) -> DataFrame:
+    """Rebuild the materials table from a folder of CSV files in mixed charsets and
+    compare it, row for row, with the table it should equal.
+
+    The rebuilt table is written below ``folder``. Returns every distinct row with its
+    number of copies on both sides; any difference raises ``ValueError``. Empty strings
+    can't be told from nulls in such files and count as null.
+    """
+    spark = materials.sparkSession
+    rebuilt = written(scan_registry_csv(spark, extract), folder, "materials")
+    expected = materials.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in rebuilt.columns])
+    compared = written(compare_copies(expected, rebuilt), folder, "compared")
+    differing = compared.filter("table_rows <> reloaded_rows").count()
+    if differing:
+        raise ValueError(f"{differing} distinct rows differ between the table and its reload")
+    return compared

@@ -1,13 +1,14 @@
 """Headered CSV extracts: the registry scan and lossless CSV folders.
 
-Registry extracts are single headered files, UTF-8 with a byte-order mark or
-CP949, with quoted multi-line fields. Exports are folders of UTF-8 parts
+Registry extracts are headered files, UTF-8 with a byte-order mark or CP949, with
+quoted multi-line fields. Exports are folders of UTF-8 parts
 written so that reading them back with the same schema gives the same rows
 (null is written as ``\\N`` so it stays distinct from the empty string).
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelaudit.session import is_folder
-from labelaudit.sources.files import FALLBACK_CHARSET, allow_fallback_charset, line_checks
+from labelaudit.sources.files import FALLBACK_CHARSET, UTF8, allow_fallback_charset, line_checks
 
 NULL_TOKEN = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -33,13 +33,6 @@ MATERIALS_HEADERS = (
 )
 
 
-def detect_encodings(spark: SparkSession, path: str) -> DataFrame:
-    """(path, utf8) per file: whether all its lines are valid UTF-8, checked
-    line by line in the executors."""
-    checks = line_checks(spark, path)
-    return checks.select("path", (F.col("invalid_lines") == 0).alias("utf8"))
-
-
 def scan_registry_csv(
     spark: SparkSession,
     path: str,
@@ -50,46 +43,77 @@ def scan_registry_csv(
     renamed by ``headers``.
 
     Every file is judged by itself: its charset is ``encoding`` or, without it,
-    UTF-8 or else CP949, and its header names are trimmed; a missing required
-    header raises ``ValueError`` before any data is read. Empty fields become
-    null. An extract has few files, so there is one scan for each.
+    UTF-8 or else CP949, and its header names are trimmed. A large-file pointer stub
+    or a file without a required column raises ``ValueError`` before any data is read.
+    Empty fields become null; other columns are left out. Files alike in charset and
+    header are read by one scan, however many there are.
     """
-    charsets = [(r["path"], r["utf8"]) for r in detect_encodings(spark, path).orderBy("path").collect()]
-    if not charsets or not is_folder(spark, path):
-        charsets = [(path, all(utf8 for _, utf8 in charsets))]
-    scans = [_scan_file(spark, p, headers, encoding or ("UTF-8" if ok else FALLBACK_CHARSET)) for p, ok in charsets]
+    checks = line_checks(spark, path)
+    bad = [r["path"] for r in checks.filter("pointer_line").select("path").limit(5).collect()]
+    if bad:
+        raise ValueError("large-file pointer stubs in place of data: " + ", ".join(bad))
+    charset = F.when(F.col("invalid_lines") == 0, UTF8).otherwise(FALLBACK_CHARSET)
+    layouts = checks.groupBy("header", (F.lit(encoding) if encoding else charset).alias("charset"))
+    scans = []
+    # One row per layout, with the names of its files: metadata, not data.
+    for layout in layouts.agg(F.sort_array(F.collect_list("uri")).alias("files")).orderBy("charset", "header").collect():
+        names = [n.strip().lstrip("\ufeff").strip() for n in next(csv.reader([layout["header"] or ""]), [])]
+        missing = [h for h, _ in headers if h not in names]
+        if missing:
+            raise ValueError(f"missing required columns: {', '.join(missing)} in {layout['files'][0]}")
+        scans.append(_scan_files(spark, layout["files"], names, headers, layout["charset"]))
+    if not scans:
+        raise ValueError("no data in " + path)
     return reduce(DataFrame.unionByName, scans)
 
 
-def _scan_file(spark: SparkSession, path: str, headers: Sequence[tuple[str, str]], encoding: str) -> DataFrame:
-    if encoding != "UTF-8":
+def _scan_files(
+    spark: SparkSession, files: list[str], names: list[str], headers: Sequence[tuple[str, str]], encoding: str
+) -> DataFrame:
+    if encoding != UTF8:
         allow_fallback_charset(spark)
     raw = (
-        spark.read.option("header", True)
+        spark.read.schema(T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))]))
+        .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("encoding", encoding)
-        .option("inferSchema", False)
         .option("mode", "FAILFAST")
-        .csv(path)
+        .csv(files)
+    )
+    fields = {name: F.col(f"c{names.index(header)}") for header, name in headers}
+    return raw.select(*[F.when(c != "", c).alias(name) for name, c in fields.items()])
+
+
+def compare_copies(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """Every distinct row of two tables with the same columns, nulls equal, with its
+    number of copies in each (``table_rows``, ``reloaded_rows``).
+
+    Both are counted in one aggregate, which Spark combines before the shuffle: no join,
+    and a row repeated very often costs one partial row per task.
+    """
+    one, none = F.lit(1).alias("_e"), F.lit(0).alias("_e")
+    both = expected.select("*", one, F.lit(0).alias("_f")).unionByName(found.select("*", none, F.lit(1).alias("_f")))
+    return both.groupBy(*expected.columns).agg(
+        F.sum("_e").cast("long").alias("table_rows"), F.sum("_f").cast("long").alias("reloaded_rows")
     )
-    trimmed = {c: c.strip().lstrip("\ufeff").strip() for c in raw.columns}
-    by_name = {v: k for k, v in trimmed.items()}
-    missing = [h for h, _ in headers if h not in by_name]
-    if missing:
-        raise ValueError("missing required columns: " + ", ".join(missing))
-    cols = []
-    for header, name in headers:
-        c = F.col(f"`{by_name[header]}`").cast("string")
-        cols.append(F.when(c != "", c).alias(name))
-    return raw.select(*cols)
+
+
+# Text that looks like the null token gets one more backslash in a file.
+_LIKE_NULL, _ESCAPED_NULL = r"^(\\+N)$", r"^\\(\\+N)$"
+
+
+def _replaced(df: DataFrame, pattern: str, by: str) -> DataFrame:
+    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.regexp_replace(c, pattern, by) for c in texts})
 
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a headered UTF-8 CSV folder (header even when
     empty)."""
     (
-        df.write.mode("overwrite")
+        _replaced(df, _LIKE_NULL, r"\\$1")
+        .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", NULL_TOKEN)
@@ -102,7 +126,7 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv_folder`` with its schema."""
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
@@ -113,3 +137,4 @@ def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
+    return _replaced(rows, _ESCAPED_NULL, "$1")

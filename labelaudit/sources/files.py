@@ -55,11 +55,15 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, lines, invalid_lines, pointer_line) per non-empty file."""
+    """(path, uri, header, lines, invalid_lines, pointer_line) per non-empty file;
+    ``header`` is its first line."""
     lines = spark.read.option("recursiveFileLookup", "true").text(folder)
     path = F.regexp_replace(F.col("_metadata.file_path"), r"^[a-z]+:(//[^/]*)?", "")
-    lines = lines.select(path.alias("path"), "value")
-    return lines.groupBy("path").agg(
+    # Lines of a file's first part are numbered in order.
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    lines = lines.select(path.alias("path"), F.col("_metadata.file_path").alias("uri"), place.alias("place"), "value")
+    return lines.groupBy("path", "uri").agg(
+        F.min_by("value", "place").alias("header"),
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.when(~F.is_valid_utf8("value"), 1).otherwise(0)).alias("invalid_lines"),
         F.max(F.col("value").startswith(POINTER_SPEC)).alias("pointer_line"),
@@ -73,7 +77,7 @@ def audit_landing_files(spark: SparkSession, folder: str, expected: Sequence[str
     status is ``ok``, ``empty``, ``pointer`` or ``missing``; encoding is
     UTF-8 or the CP949 fallback for readable files and null otherwise.
     """
-    found = list_files(spark, folder).join(line_checks(spark, folder), "path", "left")
+    found = list_files(spark, folder).join(line_checks(spark, folder).drop("uri", "header"), "path", "left")
     lines = F.coalesce(F.col("lines"), F.lit(0)).cast("long")
     pointer = F.coalesce(F.col("pointer_line"), F.lit(False))
     status = F.when(F.col("bytes") == 0, "empty").when(pointer, "pointer").otherwise("ok")

@@ -52,6 +52,9 @@ JSON_SERVICE = T.StructType(
     ]
 )
 
+#: Spark accepts more than JSON unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # First element name after an optional declaration and comments.
 _ROOT_PATTERN = r"^\s*(?:<\?xml[^>]*\?>)?\s*(?:<!--[\s\S]*?-->\s*)*<([A-Za-z_][\w.:-]*)"
 
@@ -75,7 +78,7 @@ def _xml_ends_with_root(payload: Column, root: Column) -> Column:
 def _is_json(payload: Column) -> Column:
     """Whether the text is exactly one JSON value. ``from_json`` ignores text after
     a value, so the value is read as the first of two array elements."""
-    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(', "end"]')), "array<string>")
+    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(', "end"]')), "array<string>", STRICT_JSON)
     return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == "end"), F.lit(False))
 
 
@@ -174,12 +177,11 @@ def materials_records(parsed: DataFrame) -> DataFrame:
     return x.select("page_id", (F.col("_pos") + 1).cast("int").alias("row_pos"), "total_count", *fields)
 
 
-def page_gaps(parsed: DataFrame, page_sizes: dict[str, int] = PAGE_SIZES) -> DataFrame:
-    """Expected record ranges without a good page, per (source, category).
+def expected_ranges(parsed: DataFrame, page_sizes: dict[str, int] = PAGE_SIZES) -> DataFrame:
+    """All record ranges of each (source, category), as its pages advertise them.
 
     The advertised total of a series is the largest total among its ok and
-    empty pages. ``reason`` is ``missing`` when no page was landed for the
-    range and ``bad`` when only empty, error or corrupt ones were.
+    empty pages; a series without one has no ranges.
     """
     size_expr = None
     for s, n in page_sizes.items():
@@ -191,7 +193,7 @@ def page_gaps(parsed: DataFrame, page_sizes: dict[str, int] = PAGE_SIZES) -> Dat
         .withColumn("_size", size_expr.cast("bigint"))
         .filter(F.col("_size").isNotNull() & (F.col("_total") >= 1))
     )
-    expected = series.select(
+    return series.select(
         "source",
         "requested_category",
         "_total",
@@ -203,6 +205,15 @@ def page_gaps(parsed: DataFrame, page_sizes: dict[str, int] = PAGE_SIZES) -> Dat
         "start_idx",
         F.least(F.col("start_idx") + F.col("_size") - 1, F.col("_total")).alias("end_idx"),
     )
+
+
+def page_gaps(parsed: DataFrame, page_sizes: dict[str, int] = PAGE_SIZES) -> DataFrame:
+    """Expected record ranges without a good page, per (source, category).
+
+    ``reason`` is ``missing`` when no page was landed for the range and ``bad`` when
+    only empty, error or corrupt ones were.
+    """
+    expected = expected_ranges(parsed, page_sizes)
     landed = parsed.groupBy("source", "requested_category", "start_idx", "end_idx").agg(
         F.max((F.col("status") == "ok").cast("int")).alias("_good")
     )

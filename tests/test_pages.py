@@ -11,6 +11,7 @@ import pytest
 from labelaudit.plans import collection
 from labelaudit.schemas import REGISTRY_PAGES
 from labelaudit.sources import pages
+from labelaudit.sources.batches import read_batches
 
 XML = "<response><body><totalCount>{total}</totalCount><items>{items}</items></body></response>"
 ITEM = "<item><FOOD_CD>F1</FOOD_CD><FOOD_NM_KR> a &amp; b</FOOD_NM_KR><AMT_NUM1>12</AMT_NUM1><SERVING_SIZE></SERVING_SIZE></item>"
@@ -64,6 +65,8 @@ def test_json_page_status(spark):
         ("[1]", ("error", 0, None)),
         (GOOD_JSON + " trailing", ("corrupt", 0, None)),
         (GOOD_JSON + "]", ("corrupt", 0, None)),
+        (GOOD_JSON.replace('"', "'"), ("corrupt", 0, None)),
+        ("NaN", ("corrupt", 0, None)),
         (GOOD_JSON + "," + GOOD_JSON, ("corrupt", 0, None)),
         (GOOD_JSON[:-5], ("corrupt", 0, None)),
         ("", ("corrupt", 0, None)),
@@ -121,7 +124,7 @@ def test_collection_resumes_from_its_gaps(spark, late_payload):
     assert collection.load_materials_pages(landed(spark, [first]), folder).count() == 2
     late = 4 if late_payload == GOOD_JSON else 2
     assert collection.load_materials_pages(landed(spark, [first, *rest]), folder, resume=True).count() == late
-    table = spark.read.parquet(folder + "/materials")
+    table = read_batches(spark, folder, "records")
     assert table.count() == table.distinct().count() == 2 + late
     again = collection.load_materials_pages(landed(spark, [first, *rest]), folder, resume=True)
     assert again.count() == 0
