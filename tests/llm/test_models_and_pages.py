@@ -4,6 +4,7 @@ texts, URL rules and the pipeline, over small made-up rows."""
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -113,6 +114,42 @@ def test_names_that_only_mention_boilerplate_hide_nothing(opening):
     assert main_text(read_page(page), None) == "Head\nText"
 
 
+@pytest.mark.parametrize(
+    "name",
+    "comments comments-section comment-thread user-comments ad-slot ad-container top-banner left-sidebar main-nav "
+    "share-buttons advert cookie_notice related-articles".split(),
+)
+@pytest.mark.parametrize("tag", ["div", "p", "section", "ul", "li"])
+def test_boilerplate_inside_an_article_is_left_out(tag, name):
+    # A made-up page.
+    page = f"<body><article><h1>Head</h1><p>One</p><{tag} class='{name}'>Buy <b>this</b></{tag}><p>Two</article>"
+    assert main_text(read_page(page), None) == "Head\nOne\nTwo"
+
+
+def test_forms_around_pages_and_inside_them():
+    # Made-up pages: one wrapped in a form, one with a form of its own.
+    body = "<nav>Home</nav><div><h1>Head</h1><p>Text of the article.</p></div><footer>Us</footer>"
+    assert main_text(read_page(f"<body><form id=f action='/'>{body}</form>"), None) == "Head\nText of the article."
+    assert main_text(read_page(f"<body>{body}<form>Your name<input></form>"), None) == "Head\nText of the article."
+
+
+def test_damaged_and_unusual_markup():
+    page = "<p title=John's>One</p><p title='a>b'>Two <i>and</i></p><p>3 < 4 & 5<li class=ad>Buy<li>Three<script>'<p>'</script >"
+    assert main_text(read_page(page), None) == "One\nTwo and\n3 < 4 & 5\nThree"
+    assert main_text(read_page("<p>One</p><a href='x"), None) == "One\n<a href='x"
+
+
+@pytest.mark.parametrize(
+    "part",
+    ["<a ", "<a x='", '<a x="<b y=\'>', "<div>x", "<tr><td>x", "<script ", "<!", "</div>", "<div></section>", "<ul><li>x", "<p class=ad>x", "<"],
+)
+def test_long_damaged_pages_take_no_longer_by_length(part):
+    page = part * (1_000_000 // len(part))
+    begin = time.process_time()
+    main_text(read_page(page), None)
+    assert time.process_time() - begin < 20
+
+
 @pytest.mark.parametrize(
     ("url", "expected"),
     [
