@@ -34,6 +34,10 @@ RULES = (
 #: About how many labelled URLs the trees are fitted on.
 MAX_TRAINING_URLS = 50_000
 TREES, DEPTH = 10, 4
+#: Parts that URLs are dealt into; the first is held out of training.
+PARTS = 5
+#: How many labelled URLs the overall rate counts for in a suffix's own rate.
+PRIOR_URLS = 10
 
 _COUNTED = string.ascii_lowercase + string.digits + "-._~:/?#@!$&'()*+,;=%"
 
@@ -74,12 +78,40 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
+def suffix_statistics(described: DataFrame, base: float) -> DataFrame:
+    """``described`` with what is known of each host's suffix: its pages by order of
+    magnitude, and how often it is blocked.
+
+    The latter is counted over the other parts of the URLs only, so no URL sees its own
+    label. A suffix seen with one verdict tells nothing and gets the ``base`` rate: a
+    rule on some of its pages is no judgement of all. Its URLs are not ``mixed``.
+    """
+    parts = described.groupBy("suffix", "part").agg(
+        F.count("*").alias("pages"), F.count("label").alias("labelled"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked")
+    )
+    whole = parts.groupBy("suffix").agg(*[F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "blocked")])
+    labelled, blocked = F.col("all_labelled") - F.col("labelled"), F.col("all_blocked") - F.col("blocked")
+    mixed = (blocked > 0) & (blocked < labelled)
+    known = parts.join(whole, "suffix").select(
+        "suffix",
+        "part",
+        F.floor(F.log10("all_pages")).cast("double").alias("suffix_pages"),
+        F.when(mixed, (blocked + PRIOR_URLS * base) / (labelled + PRIOR_URLS)).otherwise(base).alias("suffix_blocked"),
+        mixed.alias("mixed"),
+    )
+    return described.join(known, ["suffix", "part"])
+
+
 def judge_urls(pages: DataFrame, rules=RULES, max_training_urls: int = MAX_TRAINING_URLS) -> DataFrame:
-    """``(page_id, host, path, rule, verdict)`` for every row of ``pages``.
+    """``(page_id, host, path, rule, verdict, risk, held_out)`` for every row of ``pages``.
+
+    ``rule`` is null where the trees decided, by a ``risk`` of 0.5 or more. ``risk`` is
+    given for every URL; on the ``held_out`` ones, a part of those that a rule decides,
+    it shows how well the trees judge what they have not seen (``held_out_accuracy``).
 
-    ``rule`` is null where the trees decided. Null URLs and those without
-    ``://`` have an empty host and path. Without examples of both verdicts
-    nothing can be learned, and URLs that no rule fits are allowed.
+    Null URLs and those without ``://`` have an empty host and path. Without examples
+    of both verdicts nothing can be learned: URLs that no rule fits are allowed, and
+    there is no risk.
     """
     spark = pages.sparkSession
     parsed = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
@@ -93,27 +125,41 @@ def judge_urls(pages: DataFrame, rules=RULES, max_training_urls: int = MAX_TRAIN
             "found.*",
             (F.col("found.verdict") == "block").cast("double").alias("label"),
             F.substring_index("host", ".", -1).alias("suffix"),
+            F.pmod(F.xxhash64("url", F.lit(1)), F.lit(PARTS)).alias("part"),
             F.xxhash64("url").alias("sample"),
             *[c.alias(n) for n, c in features.items()],
         ),
         run_folder(spark, "url_filter"),
         "described",
     )
-    counts = {r["label"]: r["count"] for r in described.groupBy("label").count().collect()}
+    held_out = F.col("label").isNotNull() & (F.col("part") == 0)
+    counts = {r["label"]: r["count"] for r in described.where("label is not null and part <> 0").groupBy("label").count().collect()}
     blocked, allowed = counts.get(1.0, 0), counts.get(0.0, 0)
     if not blocked or not allowed:
-        return described.select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"))
-    base = blocked / (blocked + allowed)
-    suffixes = described.groupBy("suffix").agg(
-        F.log1p(F.count("*")).alias("suffix_pages"),
-        ((F.coalesce(F.sum("label"), F.lit(0.0)) + 10 * base) / (F.count("label") + 10)).alias("suffix_blocked"),
-    )
+        return described.select(
+            "page_id",
+            "host",
+            "path",
+            "rule",
+            F.coalesce("verdict", F.lit("allow")).alias("verdict"),
+            F.lit(None).cast("double").alias("risk"),
+            held_out.alias("held_out"),
+        )
     columns = [*features, "suffix_pages", "suffix_blocked"]
-    vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(described.join(suffixes, "suffix"))
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
+    vectors = assembler.transform(suffix_statistics(described, blocked / (blocked + allowed)))
+    examples = vectors.where("label is not null and part <> 0")
+    # Examples of a suffix with one verdict would teach the suffix, not what bad URLs
+    # look like. They count only where there are no others.
+    mixed = {r["label"]: r["count"] for r in examples.where("mixed").groupBy("label").count().collect()}
+    if len(mixed) == 2:
+        examples, blocked, allowed = examples.where("mixed"), mixed[1.0], mixed[0.0]
     share = min(1.0, max_training_urls / (blocked + allowed))
     chosen = F.pmod("sample", F.lit(1_000_000)) < int(share * 1_000_000)
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(
-        vectors.where(F.col("label").isNotNull() & chosen).select("features", "label")
+    # Rules say nothing of how common bad URLs are, so both verdicts weigh the same.
+    weight = F.when(F.col("label") == 1, 1 / blocked).otherwise(1 / allowed) * (blocked + allowed) / 2
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, weightCol="weight").fit(
+        examples.where(chosen).select("features", "label", weight.alias("weight"))
     )
     risk = vector_to_array("probability")[1]
     return trees.transform(vectors).select(
@@ -122,10 +168,18 @@ def judge_urls(pages: DataFrame, rules=RULES, max_training_urls: int = MAX_TRAIN
         "path",
         "rule",
         F.coalesce("verdict", F.when(risk >= 0.5, "block").otherwise("allow")).alias("verdict"),
-        F.when(F.col("rule").isNull(), risk).alias("risk"),
+        risk.alias("risk"),
+        held_out.alias("held_out"),
     )
 
 
+def held_out_accuracy(judged: DataFrame) -> DataFrame:
+    """``(verdict, urls, correct)``: how many held-out URLs of each verdict the trees
+    would have judged as the rules do."""
+    same = (F.col("risk") >= 0.5) == (F.col("verdict") == "block")
+    return judged.where("held_out").groupBy("verdict").agg(F.count("*").alias("urls"), F.count_if(same).alias("correct"))
+
+
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdicts on the URLs of the whole ``pages`` table."""
     return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"))

@@ -16,7 +16,7 @@ from labelaudit.llm.page_text import extract_text, main_text, read_page
 from labelaudit.llm.quality import document_quality, score_quality
 from labelaudit.llm.toxicity import document_toxicity, score_toxicity, train_toxicity
 from labelaudit.llm.training import WEIGHTS
-from labelaudit.llm.url_filter import judge_urls
+from labelaudit.llm.url_filter import held_out_accuracy, judge_urls
 from table_checks import data_root
 
 
@@ -167,6 +167,31 @@ def test_url_rules(spark, url, expected):
     assert tuple(row[c] for c in ("host", "path", "rule", "verdict")) == expected
 
 
+def test_trees_judge_urls_by_what_they_look_like(spark):
+    # Made-up URLs: trackers have long numbers and many parameters, on hosts of any length. All of the suffix
+    # "bad" that a rule decides are blocked, which must not decide its other pages.
+    random = np.random.default_rng(3)
+    rows = []
+    for i in range(3000):
+        track = bool(random.random() < 0.5)
+        tail = f"{random.integers(10**12)}?a={i}&b=1&c=2" if track else "-".join(random.choice(["tea", "garden", "news"], 2)) + f"-{i % 100}"
+        host = ["blocked.example", "allowed.example", "blocked.bad", "other.bad"][i % 4]
+        host = ("blocked" if track else "allowed") + ".example" if i % 4 < 2 else host
+        rows.append((i, f"http://{'w' * random.integers(1, 30)}.{host}/p/{tail}", track))
+    urls = spark.createDataFrame([*rows, (None, None, None), rows[0]], "page_id long, url string, rule boolean")
+    rules = (("blocked.example", "/", "block"), ("allowed.example", "/", "allow"), ("blocked.bad", "/", "block"))
+    judged = judge_urls(urls, rules)
+    assert judged.columns == judge_urls(urls.limit(0), rules).columns == judge_urls(urls, ()).columns
+    scores = {r["verdict"]: r["correct"] / r["urls"] for r in held_out_accuracy(judged.where("host like '%.example'")).collect()}
+    assert scores.keys() == {"allow", "block"} and min(scores.values()) > 0.9
+    track = {r[0]: r[2] for r in rows}
+    others = judged.where("host like '%.other.bad'").collect()
+    assert {r["verdict"] for r in others} == {"allow", "block"}
+    right = [(r["verdict"] == "block") == track[r["page_id"]] for r in others]
+    assert np.mean(right) > 0.8
+    assert judged.count() == len(rows) + 2
+
+
 def test_pipeline_keeps_clean_documents_once(spark):
     packed = corpus_pipeline.run(spark, _folder())
     kept = packed.select("doc_id").distinct()
