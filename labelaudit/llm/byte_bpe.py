@@ -35,6 +35,8 @@ ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Pre-tokens that one task remembers, and the longest that it does.
 REMEMBERED = 200_000
 REMEMBERED_BYTES = 64
+#: Pre-tokens compared with their stand-ins at a time.
+COMPARED = 1 << 18
 
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
@@ -221,8 +223,10 @@ class ByteBpe:
         def encode(text: bytes, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             starts = pre_token_starts(text, edges, self.classes)
             ends = np.append(starts[1:], len(text))[: len(starts)]
-            hashes = span_hashes(np.frombuffer(text, dtype=np.uint8), starts, ends)
-            _, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
+            raw = np.frombuffer(text, dtype=np.uint8)
+            _, sample, which = np.unique(span_hashes(raw, starts, ends), return_index=True, return_inverse=True)
+            if not stand_for_all(raw, starts, ends, sample, which):
+                sample = which = np.arange(len(starts))
             pieces = [ids_of(text[a:b]) for a, b in zip(starts[sample].tolist(), ends[sample].tolist())]
             sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
             flat = np.fromiter(chain.from_iterable(pieces), dtype=np.int32, count=sizes.sum())
@@ -243,6 +247,20 @@ def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, which: np.
     return values[np.arange(taken.sum()) + np.repeat(starts[which] - begins, taken)]
 
 
+def stand_for_all(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, sample: np.ndarray, which: np.ndarray) -> bool:
+    """Whether every pre-token has the bytes of the one that stands for it, which
+    equal hashes do not prove. Pre-tokens leave no gaps, so their stand-ins one after
+    another must be the text itself."""
+    sizes = ends - starts
+    if (sizes != sizes[sample][which]).any():
+        return False
+    for at in range(0, len(starts), COMPARED):
+        last = min(at + COMPARED, len(starts)) - 1
+        if not np.array_equal(gather(raw, starts[sample], sizes[sample], which[at : last + 1]), raw[starts[at] : ends[last]]):
+            return False
+    return True
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, ids, decoded)`` for every row: the token ids of the whole text
     and the bytes that they decode to. Null and empty texts have no ids. The

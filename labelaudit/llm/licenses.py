@@ -39,6 +39,10 @@ NOTICES = {
 MIN_COVERAGE = 0.75
 #: Words that may be inserted or dropped between neighbouring diagonals.
 MAX_SHIFT = 3
+#: Words that may interrupt a license text, such as a page header or a holder's name.
+#: Templates of fewer word pairs than ``LONG`` are notices, which nothing interrupts.
+MAX_INTERRUPTION = 40
+LONG = 16
 
 
 def license_templates() -> list[tuple[str, str, bool]]:
@@ -121,12 +125,19 @@ def scan_licenses(
     keys = ["row", "doc_id", "n_words", "template", "label", "whole", "size"]
     votes = hits.groupBy(*keys, "diagonal").agg(F.collect_set("place").alias("places"))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(order) > F.when(F.col("whole"), 0).otherwise(MAX_SHIFT)
+    shift = F.col("diagonal") - F.lag("diagonal").over(order)
+    # An interruption parts a text into diagonals that hold different places of the
+    # template; those of two copies hold the same ones.
+    before, first, last = F.lag("places").over(order), F.array_min("places"), F.array_max("places")
+    goes_on = (first > F.array_max(before)) | (last < F.array_min(before))
+    apart = F.when(F.col("whole"), shift > 0).otherwise(
+        (shift > MAX_SHIFT) & ~((F.col("size") >= LONG) & (shift <= MAX_INTERRUPTION) & goes_on)
+    )
     merged = (
         votes.where(
             # A phrase needs every pair. On a long template's diagonal a single
             # pair is chance.
-            "template is null or if(whole, size(places) = size, size(places) > 1 or size < 16)"
+            f"template is null or if(whole, size(places) = size, size(places) > 1 or size < {LONG})"
         )
         .withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(order))
         .groupBy(*keys, "span")

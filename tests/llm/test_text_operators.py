@@ -19,7 +19,7 @@ import pytest
 import tiktoken
 import tokenizers
 
-from labelaudit.llm import near_duplicates
+from labelaudit.llm import byte_bpe, near_duplicates
 from labelaudit.llm.byte_bpe import SPLIT_PATTERN, PerfectHash, encode_texts
 from labelaudit.llm.exact_duplicates import DigestIndex
 from labelaudit.llm.licenses import license_templates, scan_licenses
@@ -149,6 +149,15 @@ def test_phrases_and_license_texts(spark, docs, rows):
     assert spans[3] == [] and spans[4] == []
 
 
+def test_interrupted_license_texts_are_one_span(spark):
+    mit = max((text for label, text, _ in license_templates() if label == "mit"), key=len).split()
+    half, header = len(mit) // 2, "page 2 of 7 all about us ".split()
+    texts = [[*mit[:half], *header, *mit[half:]], [*mit[:half], *header * 20, *mit[half:]], [*mit, *mit], mit[: half + 9] * 2]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    spans = {r["doc_id"]: [s["label"] for s in r["spans"]] for r in scan_licenses(docs).collect()}
+    assert spans == {0: ["mit"], 1: [], 2: ["mit", "mit"], 3: []}
+
+
 def _vocabulary(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -163,6 +172,17 @@ def test_encoding_equals_the_rank_library(docs, rows):
     assert sorted(found) == expected
 
 
+def test_pre_tokens_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    with open(_vocabulary("byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        bpe = byte_bpe.ByteBpe({base64.b64decode(a): int(b) for a, b in map(bytes.split, f)})
+    text = "one two six one, seventeen é 日本 ten".encode()
+    edges = np.array([0, 7, len(text)])
+    expected = [x.tolist() for x in bpe.encoder()(text, edges)]
+    monkeypatch.setattr(byte_bpe, "span_hashes", lambda data, starts, ends: (ends - starts).astype(np.uint64) % 3)
+    assert [x.tolist() for x in bpe.encoder()(text, edges)] == expected
+    assert bpe.decode(np.array(expected[0])) == text
+
+
 def test_perfect_hash_is_minimal():
     keys = [str(i).encode() for i in range(1000)]
     places = PerfectHash(keys)
