@@ -19,6 +19,8 @@ DataFrame operations:
   old distances, so no edge outside the candidate set can fall below the
   threshold later.
 * Clusters, edges and memberships are checkpointed every round.
+* Late rounds merge only a few pairs each. Once at most ``LAST_EDGES`` edges are
+  left below the threshold, one task makes the remaining merges, closest first.
 
 The approximate variant takes candidate edges from random-hyperplane LSH
 bands instead of the blocked join, comparing only tokens that share a band.
@@ -29,7 +31,9 @@ candidate edges come from an inverted index.
 
 from __future__ import annotations
 
+import heapq
 import math
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -44,6 +48,9 @@ PAIR_SCHEMA = "token_a string, token_b string, similarity double"
 
 BLOCK_SIZE = 2048
 
+# Edges, with the vector sums of their clusters, that one task surely holds.
+LAST_EDGES = 10_000
+
 
 def unit_vectors(vectors: DataFrame, token_col: str = "token", vector_col: str = "vector") -> DataFrame:
     """(token, v) with v the vector scaled to unit length in double; zero or
@@ -159,10 +166,67 @@ def verified_pairs(unit: DataFrame, candidates: DataFrame) -> DataFrame:
     return j.select("token_a", "token_b", dot(F.col("va"), F.col("vb")).alias("similarity"))
 
 
-def average_linkage(unit: DataFrame, edges: DataFrame, threshold: float, product=dot, add=vector_sum) -> DataFrame:
+def _sum_of(a, b):
+    if isinstance(a, dict):
+        return {k: a.get(k, 0.0) + b.get(k, 0.0) for k in a.keys() | b.keys()}
+    return a + b
+
+
+def _product_of(a, b) -> float:
+    if isinstance(a, dict):
+        small, large = sorted((a, b), key=len)
+        return sum(x * large.get(k, 0.0) for k, x in small.items())
+    return float(a @ b)
+
+
+def _closest_first(threshold: float):
+    """Merge the closest two clusters until none are closer than ``threshold``."""
+
+    def merge(edges: pd.DataFrame, clusters: pd.DataFrame) -> pd.DataFrame:
+        size = dict(zip(clusters["cluster"], clusters["n"]))
+        total = dict(zip(clusters["cluster"], clusters["s"]))
+        near = defaultdict(set)
+        for a, b in zip(edges["a"], edges["b"]):
+            near[a].add(b)
+            near[b].add(a)
+        heap = list(zip(edges["d"], edges["a"], edges["b"]))
+        heapq.heapify(heap)
+        current = {(a, b): d for d, a, b in heap}
+        into = {}
+        while heap:
+            d, a, b = heapq.heappop(heap)
+            # Distances from before a merge of either cluster no longer count.
+            if current.get((a, b)) != d:
+                continue
+            into[b] = a
+            size[a] += size.pop(b)
+            total[a] = _sum_of(total[a], total.pop(b))
+            around = (near[a] | near.pop(b)) - {a, b}
+            near[a] = around
+            del current[a, b]
+            for c in around:
+                current.pop((min(b, c), max(b, c)), None)
+                near[c].discard(b)
+                near[c].add(a)
+                pair = (min(a, c), max(a, c))
+                current[pair] = 1.0 - _product_of(total[a], total[c]) / (size[a] * size[c])
+                if current[pair] < threshold:
+                    heapq.heappush(heap, (current[pair], *pair))
+        # Names only ever become smaller, so each is looked up after the one it leads to.
+        for old in sorted(into):
+            into[old] = into.get(into[old], into[old])
+        return pd.DataFrame({"old": list(into), "new": list(into.values())}, dtype=object)
+
+    return merge
+
+
+def average_linkage(
+    unit: DataFrame, edges: DataFrame, threshold: float, product=dot, add=vector_sum, last_edges: int = LAST_EDGES
+) -> DataFrame:
     """(token, cluster) by average-linkage merging below ``threshold``.
 
-    ``product`` and ``add`` are the inner product and the sum of two vectors.
+    ``product`` and ``add`` are the inner product and the sum of two vectors. From
+    ``last_edges`` edges on, one task makes the rest of the merges.
 
     ``edges`` are candidate token pairs (token_a < token_b) that contain
     every pair closer than the threshold. Clusters are named by their
@@ -180,8 +244,17 @@ def average_linkage(unit: DataFrame, edges: DataFrame, threshold: float, product
         d = 1.0 - product(F.col("sa"), F.col("sb")) / (F.col("na") * F.col("nb"))
         live = e.join(ca, "a").join(cb, "b").select("a", "b", d.alias("d")).filter(F.col("d") < threshold)
         live = live.checkpoint()
-        if live.isEmpty():
+        left = live.count()
+        if left == 0:
             break
+        if left <= last_edges:
+            ends = live.select(F.explode(F.array("a", "b")).alias("cluster")).distinct()
+            together = F.lit(0).alias("_task")
+            open_clusters = clusters.join(ends, "cluster", "left_semi").select("*", together)
+            rest = live.select("*", together).groupBy("_task").cogroup(open_clusters.groupBy("_task"))
+            mapping = rest.applyInPandas(_closest_first(threshold), "old string, new string")
+            members = members.join(mapping.withColumnRenamed("old", "cluster"), "cluster", "left")
+            return members.select("token", F.coalesce("new", "cluster").alias("cluster")).checkpoint()
         both = live.select(F.col("a").alias("x"), F.col("b").alias("y"), "d").unionByName(
             live.select(F.col("b").alias("x"), F.col("a").alias("y"), "d")
         )

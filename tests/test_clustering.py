@@ -4,8 +4,9 @@ brute force over all pairs, on small vectors built here."""
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from labelaudit.operators.clustering import cluster_tokens, exact_similar_pairs, unit_vectors
+from labelaudit.operators.clustering import average_linkage, cluster_tokens, exact_similar_pairs, unit_vectors
 
 
 def brute_force_average_linkage(tokens, vectors, threshold):
@@ -46,6 +47,19 @@ def test_exact_clusters_match_brute_force(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("last_edges", [0, 12])
+def test_rounds_and_the_last_task_agree(spark, last_edges):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(4, 6))
+    tokens = [f"k{i:02d}" for i in range(20)]
+    vectors = [(centres[i % 4] + rng.normal(scale=0.4, size=6)).tolist() for i in range(20)]
+    unit = unit_vectors(spark.createDataFrame(list(zip(tokens, vectors)), "token string, vector array<double>"))
+    edges = exact_similar_pairs(unit, 0.75 - 1e-9).select("token_a", "token_b").checkpoint()
+    assert edges.count() > 12
+    got = {r["token"]: r["cluster"] for r in average_linkage(unit, edges, 0.25, last_edges=last_edges).collect()}
+    assert got == brute_force_average_linkage(tokens, vectors, 0.25)
+
+
 def test_similar_pairs_are_all_pairs_above_limit(spark):
     rng = np.random.default_rng(5)
     vecs = rng.normal(size=(40, 4))
