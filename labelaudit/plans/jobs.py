@@ -81,14 +81,17 @@ def _save_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
     return spark.read.parquet(path) if is_written(spark, path) else _save(build(), path)
 
 
-def graded_claims(t: Tables, out: str | None = None, threshold: float = CLUSTER_THRESHOLD) -> DataFrame:
+def graded_claims(
+    t: Tables, out: str | None = None, threshold: float = CLUSTER_THRESHOLD, clusters: DataFrame | None = None
+) -> DataFrame:
     """Claim-making joined items with standardised text, grade and labels.
 
     With ``out`` the cluster report and the grade-3 blacklist are written
-    beside the graded table.
+    beside the graded table. ``clusters`` are token clusters made before.
     """
     items = joined_items(t, claims.claim_filter(t.food_nutrition))
-    canonical = tokens.canonical_names(clusters_of(t, threshold), tokens.token_frequencies(t.raw_materials))
+    clusters = clusters_of(t, threshold) if clusters is None else clusters
+    canonical = tokens.canonical_names(clusters, tokens.token_frequencies(t.raw_materials))
     if out is not None:
         canonical = _save(canonical, os.path.join(out, "token_clusters"))
         canonical.orderBy("cluster", "token").write.mode("overwrite").parquet(os.path.join(out, "cluster_report"))

@@ -19,11 +19,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the input tables of one data folder."""
+    """Lazy accessor for the input tables of one data folder; tables given by name
+    take the place of those in the folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **replaced: DataFrame):
         self.spark = spark
         self.root = root
+        vars(self).update(replaced)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
