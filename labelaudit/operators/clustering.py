@@ -139,18 +139,30 @@ def _simhash_bands(planes: np.ndarray, bands: int, bits: int):
     return compute
 
 
-def lsh_candidate_pairs(unit: DataFrame, bands: int = 32, bits: int = 12, seed: int = 17) -> DataFrame:
-    """Token pairs (a < b) sharing at least one random-hyperplane band.
+def band_shape(tokens: int, similarity: float) -> tuple[int, int]:
+    """(bands, bits a band) for a vocabulary of ``tokens``.
+
+    Up to 65,536 tokens these are 32 bands of 12 bits. Each doubling adds a bit, so
+    that about as many tokens share a band's value as before, and as many bands as keep
+    the chance that two vectors of this ``similarity`` meet.
+    """
+    bits = 12 + max(0, math.ceil(math.log2(max(tokens, 1) / 65_536)))
+    agree = 1.0 - math.acos(similarity) / math.pi
+    return math.ceil(32 * math.log1p(-(agree**12)) / math.log1p(-(agree**bits))), bits
+
+
+def lsh_candidate_pairs(unit: DataFrame, similarity: float, seed: int = 17) -> DataFrame:
+    """Token pairs (a < b) sharing at least one random-hyperplane band, among them
+    most pairs of at least this ``similarity``.
 
     Two vectors at angle θ agree on one hyperplane with probability
-    1 - θ/π; a band of ``bits`` hyperplanes must agree completely and any of
-    ``bands`` bands suffices.
+    1 - θ/π; a band of hyperplanes must agree completely and any band suffices.
     """
-    dim_row = unit.select(F.size("v").alias("d")).first()
-    if dim_row is None:
+    sizes = unit.agg(F.count(F.lit(1)).alias("tokens"), F.max(F.size("v")).alias("dim")).first()
+    if not sizes["tokens"]:
         return unit.sparkSession.createDataFrame([], "token_a string, token_b string")
-    dim = int(dim_row["d"])
-    planes = np.random.default_rng(seed).standard_normal((bands * bits, dim))
+    bands, bits = band_shape(sizes["tokens"], similarity)
+    planes = np.random.default_rng(seed).standard_normal((bands * bits, sizes["dim"]))
     keyed = unit.mapInPandas(_simhash_bands(planes, bands, bits), "token string, band int, key long")
     a = keyed.select(F.col("token").alias("token_a"), "band", "key")
     b = keyed.select(F.col("token").alias("token_b"), "band", "key")
@@ -310,7 +322,7 @@ def cluster_tokens(vectors: DataFrame, threshold: float, approximate: bool = Fal
         members = average_linkage(unit, sparse.similar_pairs(unit, least), threshold, sparse.dot, sparse.vector_sum)
     else:
         unit = unit_vectors(vectors).checkpoint()
-        edges = lsh_candidate_pairs(unit) if approximate else exact_similar_pairs(unit, least)
+        edges = lsh_candidate_pairs(unit, 1.0 - threshold) if approximate else exact_similar_pairs(unit, least)
         members = average_linkage(unit, edges.select("token_a", "token_b"), threshold)
     every = vectors.select("token").distinct()
     return every.join(members, "token", "left").select("token", F.coalesce("cluster", "token").alias("cluster"))

@@ -100,8 +100,13 @@ def nutrition_materials_join(nutrition: DataFrame, rollup: DataFrame) -> DataFra
 
 
 def backfill_text(nutrition: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Left join giving each item its report's text; blank or ``nan`` is missing."""
+    """Each item with its report's text; blank or ``nan`` is missing.
+
+    Items without a report number stay out of the join, where they would all meet in
+    one task.
+    """
     n = nutrition.withColumn("report_no", normalize_key(F.col("report_no")))
-    joined = n.join(rollup.select("report_no", F.col("raw_text").alias("_t")), "report_no", "left")
-    t = strip_ws(F.col("_t"))
-    return joined.withColumn("text", F.when((t != "") & (t != "nan"), F.col("_t"))).drop("_t")
+    t = strip_ws(F.col("raw_text"))
+    texts = rollup.select("report_no", F.when((t != "") & (t != "nan"), F.col("raw_text")).alias("text"))
+    found = n.filter(F.col("report_no").isNotNull()).join(texts, "report_no", "left")
+    return found.unionByName(n.filter(F.col("report_no").isNull()).withColumn("text", F.lit(None).cast("string")))

@@ -88,7 +88,7 @@ def near_duplicate_token_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Token pairs with cosine similarity >= 0.9, found through LSH bands and
     verified exactly."""
     unit = clustering.unit_vectors(Tables(spark, root).token_vectors)
-    cands = clustering.lsh_candidate_pairs(unit)
+    cands = clustering.lsh_candidate_pairs(unit, NEAR_DUPLICATE_SIMILARITY)
     pairs = clustering.verified_pairs(unit, cands)
     return pairs.filter(F.col("similarity") >= NEAR_DUPLICATE_SIMILARITY)
 

@@ -6,7 +6,15 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from labelaudit.operators.clustering import average_linkage, cluster_tokens, exact_similar_pairs, unit_vectors
+from labelaudit.operators.clustering import (
+    average_linkage,
+    band_shape,
+    cluster_tokens,
+    exact_similar_pairs,
+    lsh_candidate_pairs,
+    unit_vectors,
+    verified_pairs,
+)
 
 
 def brute_force_average_linkage(tokens, vectors, threshold):
@@ -71,3 +79,27 @@ def test_similar_pairs_are_all_pairs_above_limit(spark):
     sims = u @ u.T
     want = {(tokens[i], tokens[j]) for i in range(40) for j in range(i + 1, 40) if sims[i, j] >= 0.8}
     assert got == want
+
+
+@pytest.mark.parametrize("similarity", [0.75, 0.9])
+def test_bands_keep_their_recall_as_the_vocabulary_grows(similarity):
+    assert band_shape(0, similarity) == band_shape(65_536, similarity) == (32, 12)
+    agree = 1 - np.arccos(similarity) / np.pi
+    missed = (1 - agree**12) ** 32
+    for tokens in (65_537, 1_000_000, 50_000_000):
+        bands, bits = band_shape(tokens, similarity)
+        assert tokens / 2**bits <= 16
+        assert missed * 0.9 < (1 - agree**bits) ** bands <= missed * 1.0001
+
+
+def test_bands_find_near_duplicates(spark):
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(40, 16))
+    rows = [(f"a{i:02d}", v.tolist()) for i, v in enumerate(base)]
+    rows += [(f"b{i:02d}", (v + rng.normal(scale=0.15, size=16)).tolist()) for i, v in enumerate(base)]
+    unit = unit_vectors(spark.createDataFrame(rows, "token string, vector array<double>"))
+    exact = {tuple(r) for r in exact_similar_pairs(unit, 0.9).select("token_a", "token_b").collect()}
+    near = verified_pairs(unit, lsh_candidate_pairs(unit, 0.9)).filter("similarity >= 0.9")
+    found = {(r["token_a"], r["token_b"]) for r in near.collect()}
+    assert found <= exact and len(found) >= 0.95 * len(exact) > 30
+    assert lsh_candidate_pairs(unit.limit(0), 0.9).isEmpty()
