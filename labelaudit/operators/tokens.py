@@ -85,3 +85,17 @@ def with_standardized(df: DataFrame, aliases: DataFrame, text_col: str = "raw_te
     """Every row with the standardised form of its text (null for a null text)."""
     std = standardized_keys(distinct_texts(df, text_col), aliases, text_col, out)
     return df.withColumn("text_key", text_key(F.col(text_col))).join(std, "text_key", "left").drop("text_key")
+
+
+def spelling_gaps(coded: DataFrame) -> DataFrame:
+    """Codes that a token lacks although another member of its cluster has them.
+
+    ``coded`` has each token with its ``cluster``, its occurrences ``n`` and its
+    ``codes``. ``known_spelling`` is the most frequent member with the code, then the
+    shortest, then the first.
+    """
+    having = coded.select("cluster", "token", "n", F.explode("codes").alias("ingredient_code"))
+    best = F.min(F.struct(-F.col("n"), F.length("token"), "token"))["token"]
+    known = having.groupBy("cluster", "ingredient_code").agg(best.alias("known_spelling"))
+    missed = coded.join(known, "cluster").filter(~F.array_contains("codes", F.col("ingredient_code")))
+    return missed.select("token", "ingredient_code", "n", "known_spelling")

@@ -1,5 +1,6 @@
 """Ingredient vocabulary jobs: tokens, frequencies, embeddings, clusters,
-canonical names, aliases, standardised texts and near-duplicate pairs."""
+canonical names, aliases, standardised texts, near-duplicate pairs and spellings that
+the watch-list dictionary misses."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelaudit.operators import claims, clustering, embedding, tokens
+from labelaudit.plans.mentions import dictionary
 from labelaudit.plans.registry import joined_items
 from labelaudit.session import output_dir, written
 from labelaudit.sources.tables import Tables
@@ -110,3 +112,13 @@ def rebuild_token_clusters(spark: SparkSession, root: str, embed=embedding.chara
     clusters = clustering.cluster_tokens(vectors, CLUSTER_THRESHOLD)
     named = tokens.canonical_names(clusters, counts).join(counts, "token")
     return written(named.select("token", "n", "cluster", "canonical").orderBy("cluster", "token"), folder, "clusters")
+
+
+def synonym_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Ingredient spellings that the watch-list dictionary misses although it knows
+    another spelling of their cluster: candidates for new synonyms."""
+    t = Tables(spark, root)
+    counted = clusters_of(t).join(tokens.token_frequencies(t.raw_materials), "token", "left")
+    counted = counted.select("token", "cluster", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    coded = dictionary(t).spans(counted, "token").withColumn("codes", F.array_distinct(F.col("spans.code"))).drop("spans")
+    return tokens.spelling_gaps(written(coded, output_dir(spark, "synonym_gaps", root), "tokens"))

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelaudit.operators.cleaning import coerced_nutrition, normalize_report_keys
-from labelaudit.plans import audits, mentions
+from labelaudit.operators.tokens import spelling_gaps
+from labelaudit.plans import audits, mentions, vocabulary
 from labelaudit.plans.jobs import graded_claims
 from labelaudit.plans.registry import joined_items
 from labelaudit.sources.tables import Tables
@@ -105,3 +106,41 @@ def test_undeclared_sweeteners_equal_a_plain_reading(spark, name):
     )
     assert expected
     assert Counter(map(tuple, mentions.undeclared_sweeteners(spark, root).collect())) == expected
+
+
+def test_known_spellings_are_frequent_then_short_then_first(spark):
+    rows = [
+        ("솔비톨", "c", 5, ["S"]),
+        ("솔비톨액", "c", 5, ["S"]),
+        ("가비톨", "c", 5, ["S", "G"]),
+        ("솔 비톨", "c", 0, []),
+        ("alone", "d", 9, ["S"]),
+        ("x", "e", 1, []),
+        ("y", "e", 1, []),
+    ]
+    coded = spark.createDataFrame(rows, "token string, cluster string, n long, codes array<string>")
+    assert sorted(map(tuple, spelling_gaps(coded).collect())) == [
+        ("솔 비톨", "G", 0, "가비톨"),
+        ("솔 비톨", "S", 0, "가비톨"),
+        ("솔비톨", "G", 5, "가비톨"),
+        ("솔비톨액", "G", 5, "가비톨"),
+    ]
+
+
+def test_synonym_gaps_equal_a_plain_reading(spark):
+    root = f"{data_root()}/odd"
+    t = Tables(spark, root)
+    clusters = {r["token"]: r["cluster"] for r in vocabulary.cluster_tokens(spark, root).collect()}
+    counts = {r["token"]: r["n"] for r in vocabulary.token_frequencies(spark, root).collect()}
+    alone = spark.createDataFrame([(token,) for token in clusters], "raw_text string")
+    codes = {r["raw_text"]: {s["code"] for s in r["spans"]} for r in mentions.dictionary(t).spans(alone, "raw_text").collect()}
+    members = defaultdict(list)
+    for token, cluster in clusters.items():
+        members[cluster].append(token)
+    expected = set()
+    for token, cluster in clusters.items():
+        for code in set().union(*(codes[m] for m in members[cluster])) - codes[token]:
+            known = min((m for m in members[cluster] if code in codes[m]), key=lambda m: (-counts.get(m, 0), len(m), m))
+            expected.add((token, code, counts.get(token, 0), known))
+    found = vocabulary.synonym_gaps(spark, root).collect()
+    assert expected and len(found) == len(expected) and {tuple(r) for r in found} == expected
