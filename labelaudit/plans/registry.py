@@ -4,6 +4,8 @@ and returns the result as a lazy DataFrame."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,17 +57,21 @@ def materials_rollup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def joined_items(t: Tables, nutrition: DataFrame | None = None) -> DataFrame:
+def joined_items(
+    t: Tables, nutrition: DataFrame | None = None, prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Nutrition items (normalised keys) joined to the roll-up of their reports.
 
-    The roll-up is computed only for reports some item points at: filings of
-    other reports are dropped before anything is aggregated.
+    The roll-up is computed only for reports some item points at. Filings are reduced
+    to the latest per text before they meet the items: a report filed very often would
+    otherwise bring all its filings into one task. ``prepare`` adds columns to the
+    roll-up, worked out once per report and not for each of its items.
     """
     n = t.food_nutrition if nutrition is None else nutrition
     n = n.withColumn("report_no", normalize_key(F.col("report_no"))).filter(F.col("report_no").isNotNull())
-    m = cleaning.normalize_report_keys(t.raw_materials)
-    latest = materials.latest_material_rows(m.join(n.select("report_no").distinct(), "report_no", "left_semi"))
-    rollup = materials.materials_rollup(latest)
+    rollup = materials.rollup_materials(t.raw_materials, n.select("report_no"))
+    if prepare is not None:
+        rollup = prepare(rollup)
     return n.join(rollup, "report_no", "inner")
 
 
