@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from labelaudit.operators import tokens
 from labelaudit.plans.jobs import graded_claims
+from labelaudit.plans.registry import joined_items
 from labelaudit.sources.tables import Tables
 
 from table_checks import data_root
@@ -23,6 +24,20 @@ def _tables(spark):
     )
 
 
+def test_filings_are_reduced_before_they_meet_the_items(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = joined_items(_tables(spark))
+        plan = joined._jdf.queryExecution().optimizedPlan().toString()
+        assert [r["raw_text"] for r in joined.collect()] == ["우유, 물엿"] * 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    nodes = [line.strip(" :+-") for line in plan.splitlines()]
+    below = nodes[next(i for i, n in enumerate(nodes) if n.startswith("Join LeftSemi")) + 1 :]
+    assert next(n for n in below if not n.startswith(("Project", "Filter"))).startswith("Aggregate")
+
+
 def test_a_text_is_standardised_once_per_report(spark, monkeypatch):
     seen = []
     standardized = tokens.with_standardized
