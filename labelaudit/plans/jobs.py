@@ -142,12 +142,20 @@ def build_product_stage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mention_rows(graded: DataFrame, dictionary: matching.Dictionary) -> DataFrame:
-    """Watch-list mentions of every graded row in label order."""
+    """Watch-list mentions of every graded row in label order.
+
+    All items of a report have the same text, which may be long: each distinct text is
+    matched once, and the rows get its mentions by its digest.
+    """
     std = strip_ws(F.col("std_text"))
     text = F.when(std.isNull() | (std == "") | (std == "nan"), F.col("raw_text")).otherwise(F.col("std_text"))
     g = graded.select(repair_key(F.col("report_no")).alias("external_food_code"), text.alias("_text"))
-    m = matching.with_mentions(dictionary.spans(g, "_text"))
-    x = m.select("external_food_code", F.explode("mentions").alias("m"))
+    texts = matching.with_mentions(dictionary.spans(tokens.distinct_texts(g, "_text"), "_text"))
+    found = texts.select(tokens.text_key(F.col("_text")).alias("text_key"), "mentions")
+    m = g.select("external_food_code", tokens.text_key(F.col("_text")).alias("text_key")).join(found, "text_key")
+    # An inner explode would let Spark test for mentions, and so match, before the texts
+    # are made distinct.
+    x = m.select("external_food_code", F.explode_outer("mentions").alias("m")).filter(F.col("m").isNotNull())
     return x.select(
         "external_food_code",
         F.col("m.code").alias("ingredient_code"),

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from labelaudit.operators import tokens
-from labelaudit.plans.jobs import graded_claims
+from labelaudit.operators.matching import Dictionary
+from labelaudit.plans.jobs import graded_claims, mention_rows
 from labelaudit.plans.registry import joined_items
 from labelaudit.sources.tables import Tables
 
@@ -49,3 +52,24 @@ def test_a_text_is_standardised_once_per_report(spark, monkeypatch):
     monkeypatch.setattr(tokens, "with_standardized", counting)
     assert graded_claims(_tables(spark)).count() == 3
     assert seen == [1]
+
+
+def test_a_shared_text_is_matched_once(spark):
+    t = _tables(spark)
+    matched = spark.sparkContext.accumulator(0)
+
+    class Counting(Dictionary):
+        def spans(self, df, text_col, out="spans"):
+            @F.udf("string")
+            def counted(text):
+                matched.add(1)
+                return text
+
+            return super().spans(df.withColumn("_counted", counted(text_col)), "_counted", out).drop("_counted")
+
+    rows = [("1", "물엿, 우유", "물엿, 우유"), ("2", "물엿, 우유", "물엿, 우유"), ("2", "물엿, 우유", " "), ("3", None, None), ("4", "x", "x")]
+    graded = spark.createDataFrame(rows, "report_no string, raw_text string, std_text string")
+    found = mention_rows(graded, Counting(t.ingredient_synonym, t.ingredient_master)).collect()
+    expected = [(code, name, i) for code in ("1", "2", "2") for i, name in ((1, "물엿"), (2, "우유"))]
+    assert sorted((r[0], r[2], r[3]) for r in found) == sorted(expected)
+    assert matched.value == 2
