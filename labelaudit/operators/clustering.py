@@ -25,8 +25,8 @@ DataFrame operations:
 The approximate variant takes candidate edges from random-hyperplane LSH
 bands instead of the blocked join, comparing only tokens that share a band.
 
-Vectors may also be sparse maps of named features (``operators.sparse``), whose
-candidate edges come from an inverted index.
+Vectors may also be sparse maps of named features, which ``operators.linkage`` clusters
+without a list of edges.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from labelaudit.operators import sparse
+from labelaudit.operators import linkage, sparse
 from labelaudit.session import ensure_checkpoint_dir
 
 PAIR_SCHEMA = "token_a string, token_b string, similarity double"
@@ -178,19 +178,6 @@ def verified_pairs(unit: DataFrame, candidates: DataFrame) -> DataFrame:
     return j.select("token_a", "token_b", dot(F.col("va"), F.col("vb")).alias("similarity"))
 
 
-def _sum_of(a, b):
-    if isinstance(a, dict):
-        return {k: a.get(k, 0.0) + b.get(k, 0.0) for k in a.keys() | b.keys()}
-    return a + b
-
-
-def _product_of(a, b) -> float:
-    if isinstance(a, dict):
-        small, large = sorted((a, b), key=len)
-        return sum(x * large.get(k, 0.0) for k, x in small.items())
-    return float(a @ b)
-
-
 def _closest_first(threshold: float):
     """Merge the closest two clusters until none are closer than ``threshold``."""
 
@@ -212,7 +199,7 @@ def _closest_first(threshold: float):
                 continue
             into[b] = a
             size[a] += size.pop(b)
-            total[a] = _sum_of(total[a], total.pop(b))
+            total[a] = total[a] + total.pop(b)
             around = (near[a] | near.pop(b)) - {a, b}
             near[a] = around
             del current[a, b]
@@ -221,7 +208,7 @@ def _closest_first(threshold: float):
                 near[c].discard(b)
                 near[c].add(a)
                 pair = (min(a, c), max(a, c))
-                current[pair] = 1.0 - _product_of(total[a], total[c]) / (size[a] * size[c])
+                current[pair] = 1.0 - float(total[a] @ total[c]) / (size[a] * size[c])
                 if current[pair] < threshold:
                     heapq.heappush(heap, (current[pair], *pair))
         # Names only ever become smaller, so each is looked up after the one it leads to.
@@ -232,12 +219,8 @@ def _closest_first(threshold: float):
     return merge
 
 
-def average_linkage(
-    unit: DataFrame, edges: DataFrame, threshold: float, product=dot, add=vector_sum, last_edges: int = LAST_EDGES
-) -> DataFrame:
-    """(token, cluster) by average-linkage merging below ``threshold``.
-
-    ``product`` and ``add`` are the inner product and the sum of two vectors. From
+def average_linkage(unit: DataFrame, edges: DataFrame, threshold: float, last_edges: int = LAST_EDGES) -> DataFrame:
+    """(token, cluster) by average-linkage merging below ``threshold``. From
     ``last_edges`` edges on, one task makes the rest of the merges.
 
     ``edges`` are candidate token pairs (token_a < token_b) that contain
@@ -253,7 +236,7 @@ def average_linkage(
     while True:
         ca = clusters.select(F.col("cluster").alias("a"), F.col("n").alias("na"), F.col("s").alias("sa"))
         cb = clusters.select(F.col("cluster").alias("b"), F.col("n").alias("nb"), F.col("s").alias("sb"))
-        d = 1.0 - product(F.col("sa"), F.col("sb")) / (F.col("na") * F.col("nb"))
+        d = 1.0 - dot(F.col("sa"), F.col("sb")) / (F.col("na") * F.col("nb"))
         live = e.join(ca, "a").join(cb, "b").select("a", "b", d.alias("d")).filter(F.col("d") < threshold)
         live = live.checkpoint()
         left = live.count()
@@ -283,7 +266,7 @@ def average_linkage(
             .select(
                 F.col("new").alias("cluster"),
                 (F.col("n1") + F.col("n2")).alias("n"),
-                add(F.col("s1"), F.col("s2")).alias("s"),
+                vector_sum(F.col("s1"), F.col("s2")).alias("s"),
             )
         )
         touched = mapping.select(F.col("old").alias("cluster")).unionByName(mapping.select(F.col("new").alias("cluster")))
@@ -312,16 +295,15 @@ def cluster_tokens(vectors: DataFrame, threshold: float, approximate: bool = Fal
     """(token, cluster) for every token of ``vectors``; tokens without a
     usable vector stay alone."""
     ensure_checkpoint_dir(vectors.sparkSession)
-    # A hair below the limit, so rounding cannot lose a boundary pair; the merge
-    # rounds apply the strict threshold to exact cluster distances.
-    least = 1.0 - threshold - 1e-9
     if isinstance(vectors.schema["vector"].dataType, MapType):
         if approximate:
             raise ValueError("sparse vectors are compared exactly")
-        unit = sparse.unit_vectors(vectors).checkpoint()
-        members = average_linkage(unit, sparse.similar_pairs(unit, least), threshold, sparse.dot, sparse.vector_sum)
+        members = linkage.average_linkage(sparse.unit_vectors(vectors).checkpoint(), threshold)
     else:
         unit = unit_vectors(vectors).checkpoint()
+        # A hair below the limit, so rounding cannot lose a boundary pair; the merge
+        # rounds apply the strict threshold to exact cluster distances.
+        least = 1.0 - threshold - 1e-9
         edges = lsh_candidate_pairs(unit, 1.0 - threshold) if approximate else exact_similar_pairs(unit, least)
         members = average_linkage(unit, edges.select("token_a", "token_b"), threshold)
     every = vectors.select("token").distinct()

@@ -18,10 +18,6 @@ def dot(a: Column, b: Column) -> Column:
     )
 
 
-def vector_sum(a: Column, b: Column) -> Column:
-    return F.map_zip_with(a, b, lambda _, x, y: F.coalesce(x, F.lit(0.0)) + F.coalesce(y, F.lit(0.0)))
-
-
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """(token, v) with v the vector scaled to unit length; null and zero vectors are
     dropped."""

@@ -9,11 +9,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from labelaudit.operators import embedding, sparse
+from labelaudit.operators import embedding, linkage, sparse
 from labelaudit.operators.clustering import cluster_tokens
 from labelaudit.plans import vocabulary
 
 from table_checks import data_root
+from test_clustering import brute_force_average_linkage
 
 
 def _vector(token):
@@ -51,6 +52,29 @@ def test_sparse_and_dense_vectors_give_the_same_clusters(spark):
     assert sorted(map(tuple, dense.collect())) == sorted(map(tuple, mapped.collect()))
 
 
+@pytest.mark.parametrize("block_size", [7, 25, 1000])
+def test_blocks_give_the_clusters_of_merging_the_closest_pair(spark, block_size):
+    rng = np.random.default_rng(12)
+    centres = rng.normal(size=(6, 9))
+    tokens = [f"t{i:02d}" for i in range(60)]
+    vectors = np.array([centres[i % 6] + 0.45 * rng.normal(size=9) for i in range(60)])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    maps = [(t, {f"f{i}": float(x) for i, x in enumerate(v)}) for t, v in zip(tokens, vectors)]
+    unit = spark.createDataFrame(maps, "token string, v map<string,double>")
+    got = {r["token"]: r["cluster"] for r in linkage.average_linkage(unit, 0.25, block_size).collect()}
+    expected = brute_force_average_linkage(tokens, vectors, 0.25)
+    assert 6 <= len(set(expected.values())) < 50
+    assert got == expected
+
+
+def test_many_similar_tokens_are_not_paired(spark):
+    """All 4,000 vectors are similar to each other; a list would have 8 million pairs."""
+    names = spark.range(4000).selectExpr("concat('t', id) token", "map('common', 1D, concat('own', id), 0.1D) vector")
+    clusters = cluster_tokens(names, 0.25)
+    assert clusters.count() == 4000
+    assert [r["cluster"] for r in clusters.select("cluster").distinct().collect()] == ["t0"]
+
+
 def test_rebuilt_clusters_keep_their_distances(spark):
     rows = vocabulary.rebuild_token_clusters(spark, f"{data_root()}/sf0.001").collect()
     clusters, counts = defaultdict(list), {r["token"]: r["n"] for r in rows}
